@@ -39,23 +39,29 @@ def _with_ctes(ctes: list[tuple[str, str]], body: str) -> str:
     return f"WITH {head}\n{body}"
 
 
+# Tables that other queries build on, in dependency order.
+_DERIVED = ["clean_accidents", "complete_rows", "model_features"]
+
+
+def _dependencies(body: str, own: str) -> list[str]:
+    found = []
+    for dep in reversed(_DERIVED):
+        if dep != own and re.search(rf"\b{dep}\b", body) and dep not in found:
+            found.append(dep)
+            found.extend(d for d in _dependencies(_raw(dep), dep) if d not in found)
+    return [d for d in _DERIVED if d in found]
+
+
 def reference_sql(name: str) -> str:
     """The full SQL text of query ``name``, with the tables it builds on inlined."""
     body = _raw(name)
-    ctes = []
-    for dep in ("clean_accidents", "model_features"):
-        if dep != name and re.search(rf"\b{dep}\b", body):
-            ctes.append((dep, reference_sql(dep)))
-    if not ctes:
+    deps = _dependencies(body, name)
+    if not deps:
         return body
-    # model_features itself depends on the clean table: flatten to one level.
-    flat: list[tuple[str, str]] = []
-    for dep, sql in ctes:
-        if dep == "model_features" and "clean_accidents" not in dict(ctes):
-            flat.append(("clean_accidents", reference_sql("clean_accidents")))
-            flat.append((dep, _raw(dep)))
-        elif dep == "model_features":
-            flat.append((dep, _raw(dep)))
-        else:
-            flat.append((dep, sql))
-    return _with_ctes(flat, body)
+    return _with_ctes([(d, _wrap(_raw(d))) for d in deps], body)
+
+
+def _wrap(body: str) -> str:
+    if re.match(r"(?is)^\s*with\b", body):
+        return f"SELECT * FROM ({body})"
+    return body
