@@ -72,8 +72,10 @@ def _write(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tupl
     written = []
     for name, (df, header) in tables.items():
         path = f"{out_dir}/{name}"
-        (write_csv if header else write_headerless_csv)(df.coalesce(1), path)
-        written.append((name, path, df.count(), header))
+        small = df.coalesce(1).cache()
+        (write_csv if header else write_headerless_csv)(small, path)
+        written.append((name, path, small.count(), header))
+        small.unpersist()
     return written
 
 

@@ -92,15 +92,14 @@ def parse_with_layout(lines: DataFrame, header_column: str = "header") -> DataFr
     projection apart when an expensive expression of it is used more than once.
     """
     header = F.col(header_column)
+    tokens = split_fields(F.col("line"))
     split = lines.withColumns({
-        "__tokens": split_fields(F.col("line")),
+        "__n_tokens": F.size(tokens),
+        "__values": F.transform(tokens, unquote),
         "__grammar_ok": F.col("line").rlike(CSV_LINE),
     })
     bound = split.withColumns({
-        f"__v_{c}": F.when(
-            F.col(f"__p_{c}") > 0,
-            unquote(F.try_element_at(F.col("__tokens"), F.greatest(F.col(f"__p_{c}"), F.lit(1)))),
-        )
+        f"__v_{c}": F.when(F.col(f"__p_{c}") > 0, F.try_element_at(F.col("__values"), F.greatest(F.col(f"__p_{c}"), F.lit(1))))
         for c in RAW_COLUMNS
     })
     typed_cols = {}
@@ -113,7 +112,7 @@ def parse_with_layout(lines: DataFrame, header_column: str = "header") -> DataFr
     reason = (
         F.when(header.isNull(), F.lit("no_header"))
         .when(~F.col("__grammar_ok"), F.lit("malformed_csv"))
-        .when(F.size("__tokens") != F.col("__n_fields"), F.lit("field_count"))
+        .when(F.col("__n_tokens") != F.col("__n_fields"), F.lit("field_count"))
         .when(bad_value, F.lit("bad_value"))
     )
     out = bound.withColumns({**typed_cols, "skip": skip, "reason": reason})
