@@ -45,7 +45,9 @@ def _share(df: DataFrame, key: str | Sequence[str], percent) -> DataFrame:
     keys = _keys(key)
     counts = count_by(df, keys, "count")
     total = counts.select(F.sum("count")).scalar()
-    return counts.withColumn("percentage", percent(F.col("count"), total))
+    # The total is attached once as a column, so the subquery is planned once.
+    with_total = counts.withColumn("__total", total)
+    return with_total.withColumn("percentage", percent(F.col("count"), F.col("__total"))).drop("__total")
 
 
 def share_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

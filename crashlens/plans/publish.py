@@ -65,7 +65,8 @@ def _severity_stats(df: DataFrame) -> DataFrame:
 
 def _with_total_share(counts: DataFrame, count_col: str, percent) -> DataFrame:
     total = counts.select(F.sum(count_col)).scalar()
-    return counts.withColumn("percentage", percent(F.col(count_col), total))
+    with_total = counts.withColumn("__total", total)
+    return with_total.withColumn("percentage", percent(F.col(count_col), F.col("__total"))).drop("__total")
 
 
 def _write(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tuple[str, str, int, bool]]:

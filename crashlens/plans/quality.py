@@ -80,3 +80,24 @@ def weather_asof_fill(spark: SparkSession, folder: str) -> DataFrame:
     readings = tables.weather_obs(spark, folder)
     filled = asof.asof_fill(rows, readings, "airport_code", "t", "obs_time", WEATHER_FIELDS, WEATHER_LOOKBACK_SECONDS)
     return filled.select("id", "t", *WEATHER_FIELDS)
+
+
+def station_reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport station: its accidents, those with a usable temperature reading of the
+    station within 3 hours before the weather time, and their percentage.
+
+    Shows where the weather gap fill can help and where a station's feed is
+    thin. Accidents without a station code are not counted.
+    """
+    rows = tables.accidents(spark, folder).where(F.col("airport_code").isNotNull()).select(
+        "airport_code", F.coalesce("weather_timestamp", "start_time").alias("t")
+    )
+    readings = tables.weather_obs(spark, folder)
+    latest = asof.latest_readings(rows, readings, "airport_code", "t", "obs_time", ["temperature_f"], WEATHER_LOOKBACK_SECONDS)
+    per_probe = rows.groupBy("airport_code", "t").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_probe.join(latest, ["airport_code", "t"], "left")
+    out = joined.groupBy("airport_code").agg(
+        F.sum("n").alias("accidents_count"),
+        F.sum(F.when(F.col("temperature_f").isNotNull(), F.col("n")).otherwise(0)).alias("covered_count"),
+    )
+    return out.withColumn("covered_pct", F.col("covered_count") * F.lit(100.0) / F.col("accidents_count"))

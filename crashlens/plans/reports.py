@@ -310,11 +310,47 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("weather_condition").alias("w"))).alias("top"),
     )
     total = per_state.select(F.sum("accidents_count")).scalar()
-    return per_state.select(
+    return per_state.withColumn("__total", total).select(
         "state",
         "accidents_count",
         "severe_count",
-        share_whole_percent(F.col("accidents_count"), total).alias("percentage"),
+        share_whole_percent(F.col("accidents_count"), F.col("__total")).alias("percentage"),
         rounded_mean_of_hundredths(F.col("h_sum"), F.col("h_n")).alias("mean_duration_hr"),
         F.col("top.w").alias("top_weather"),
     )
+
+
+# Upper bounds, in miles, of the bands of affected road length; the last band is open.
+DISTANCE_BANDS_MI = [0.01, 0.1, 0.5, 1.0, 5.0]
+
+
+def distance_band(column: str = "distance_mi") -> tuple:
+    """(band number from 0, band label) of a road length in miles."""
+    c = F.col(column)
+    number = F.lit(len(DISTANCE_BANDS_MI))
+    label = F.lit(f">= {DISTANCE_BANDS_MI[-1]} mi")
+    lower = 0.0
+    cases = []
+    for i, upper in enumerate(DISTANCE_BANDS_MI):
+        cases.append((c < upper, i, f"{lower} to < {upper} mi"))
+        lower = upper
+    for cond, i, text in reversed(cases):
+        number = F.when(cond, F.lit(i)).otherwise(number)
+        label = F.when(cond, F.lit(text)).otherwise(label)
+    missing = c.isNull() | F.isnan(c)
+    return F.when(~missing, number).cast("int"), F.when(~missing, label)
+
+
+def severity_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents, severe accidents (level 4) and their percentage per band of affected road length.
+
+    The length of road affected is the strongest single input of the severity
+    model; this report shows how severity rises with it.
+    """
+    df = _clean(spark, folder, "severity", "distance_mi")
+    number, label = distance_band("distance_mi")
+    out = df.groupBy(number.alias("band"), label.alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("accidents_count"),
+        F.count_if(F.col("severity") == 4).alias("severe_count"),
+    )
+    return out.withColumn("severe_pct", F.col("severe_count") * F.lit(100.0) / F.col("accidents_count")).orderBy("band")

@@ -31,3 +31,12 @@ def test_report_matches_sql(spark, name, data):
 
     fn = FUNCTIONS.get(name) or getattr(reports, name)
     assert_same_rows(fn(spark, folder(data)), folder(data), reference_sql(name))
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_added_reports_match_sql(spark, data):
+    from conftest import folder
+    from crashlens.plans import quality
+
+    assert_same_rows(reports.severity_by_distance_band(spark, folder(data)), folder(data), reference_sql("severity_by_distance_band"))
+    assert_same_rows(quality.station_reading_coverage(spark, folder(data)), folder(data), reference_sql("station_reading_coverage"))
