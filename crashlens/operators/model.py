@@ -28,6 +28,10 @@ MODEL_COLUMNS = ["id", LABEL, *FEATURE_COLUMNS, *MODEL_CATEGORIES]
 # Forest settings: 12 trees of depth 16, 150 bins (enough for every category
 # column to be split as a category).
 FOREST_PARAMS = {"numTrees": 12, "maxDepth": 16, "maxBins": 150}
+# Training settings that change how fast the forest is grown, not the trees:
+# deep trees grow faster when each row's node is cached and more nodes are
+# split per pass over the data.
+TRAINING_PARAMS = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 SPLIT_SEED = 2000
 TEST_FRACTION = 0.3
 
@@ -126,7 +130,7 @@ def forest_pipeline(
         inputCols=list(categories), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
     )
     assembler = VectorAssembler(inputCols=[*numeric, *indexed], outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **params)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **TRAINING_PARAMS, **params)
     return Pipeline(stages=[indexer, assembler, forest])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import model as m
-from crashlens.operators.joins import join_lookup
+from crashlens.operators.joins import join_lookup, materialize
 from crashlens.plans.cleaning import clean_table
 from crashlens.schema import MODEL_CATEGORIES
 
@@ -18,6 +18,16 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     return m.model_features(clean_table(spark, folder))
 
 
+def stored_model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input written once to the shared checkpoint folder.
+
+    The split, the fit and the scoring each pass over the rows; reading them
+    from one stored copy avoids re-running the cleaning for each pass and
+    survives lost executors.
+    """
+    return materialize(model_rows(spark, folder))
+
+
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
     """Complete, non-negative-duration rows: id, label, the 31 inputs."""
     return model_rows(spark, folder)
@@ -35,7 +45,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the forest on the training rows; one row per input with its importance."""
-    train, _ = m.train_test(model_rows(spark, folder))
+    train, _ = m.train_test(stored_model_rows(spark, folder))
     model = m.fit_forest(train)
     importances = m.feature_importances(model)
     return spark.createDataFrame(
@@ -45,26 +55,26 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted severity of every held-out row by the forest fitted on the training rows."""
-    train, test = m.train_test(model_rows(spark, folder))
+    train, test = m.train_test(stored_model_rows(spark, folder))
     return m.predict(m.fit_forest(train), test)
 
 
 def _score_model(train: DataFrame, test: DataFrame, pipeline=None) -> DataFrame:
     predictions = m.predict(m.fit_forest(train, pipeline), test)
     scores = m.classification_scores(predictions)
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return counts.crossJoin(scores.select(F.col("n").alias("test_rows"), "accuracy", "weighted_f1"))
+    train_rows = train.select(F.count(F.lit(1))).scalar()
+    return scores.select(train_rows.alias("train_rows"), F.col("n").alias("test_rows"), "accuracy", "weighted_f1")
 
 
 def severity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 70% of the model rows and score on the rest: row counts, accuracy, weighted F1."""
-    train, test = m.train_test(model_rows(spark, folder))
+    train, test = m.train_test(stored_model_rows(spark, folder))
     return _score_model(train, test)
 
 
 def severity_model_one_state(spark: SparkSession, folder: str, state: str = "CA") -> DataFrame:
     """The severity model for one state's accidents, without state and time zone as inputs."""
-    rows = model_rows(spark, folder).where(F.col("state") == state)
+    rows = materialize(model_rows(spark, folder).where(F.col("state") == state))
     train, test = m.train_test(rows)
     categories = [c for c in MODEL_CATEGORIES if c not in ("state", "timezone")]
     return _score_model(train, test, m.forest_pipeline(categories=categories))
@@ -82,7 +92,7 @@ def severity_model_tuned(spark: SparkSession, folder: str) -> DataFrame:
     Folds come from a seeded hash of the id, so they are repeatable and rows
     of one id stay in one fold.
     """
-    train, test = m.train_test(model_rows(spark, folder))
+    train, test = m.train_test(stored_model_rows(spark, folder))
     fold = F.pmod(F.xxhash64(F.lit(m.SPLIT_SEED + 1), F.col("id")), F.lit(TUNING_FOLDS)).cast("int")
     data = m.with_label(train).withColumn("fold", fold)
     pipeline = m.forest_pipeline()
