@@ -23,9 +23,18 @@ def stored_model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     The split, the fit and the scoring each pass over the rows; reading them
     from one stored copy avoids re-running the cleaning for each pass and
-    survives lost executors.
+    survives lost executors. Rows read from few input files are spread over
+    the cluster's default parallelism first, so the fit uses every core.
     """
-    return materialize(model_rows(spark, folder))
+    return materialize(spread(model_rows(spark, folder)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread evenly over at least the default parallelism of the cluster."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +83,7 @@ def severity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_model_one_state(spark: SparkSession, folder: str, state: str = "CA") -> DataFrame:
     """The severity model for one state's accidents, without state and time zone as inputs."""
-    rows = materialize(model_rows(spark, folder).where(F.col("state") == state))
+    rows = materialize(spread(model_rows(spark, folder).where(F.col("state") == state)))
     train, test = m.train_test(rows)
     categories = [c for c in MODEL_CATEGORIES if c not in ("state", "timezone")]
     return _score_model(train, test, m.forest_pipeline(categories=categories))

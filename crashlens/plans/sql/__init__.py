@@ -1,9 +1,9 @@
-"""Reference SQL for the queries, as plain SQL over the raw tables.
+"""SQL stating what each query returns, as plain SQL over the raw tables.
 
 Each ``<name>.sql`` states what query ``name`` returns, written independently
 of the DataFrame code so that the two can be checked against each other on
 small data. A query over the clean table refers to it as ``clean_accidents``;
-:func:`reference_sql` prepends the clean table's own SQL as a common table
+:func:`expected_sql` prepends the clean table's own SQL as a common table
 expression. The dialect is DuckDB's, with the raw tables registered as views
 under their table names.
 """
@@ -52,7 +52,7 @@ def _dependencies(body: str, own: str) -> list[str]:
     return [d for d in _DERIVED if d in found]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full SQL text of query ``name``, with the tables it builds on inlined."""
     body = _raw(name)
     deps = _dependencies(body, name)

@@ -63,7 +63,7 @@ bound AS (
     (SELECT CASE WHEN t = '' THEN NULL WHEN starts_with(t, '"') THEN replace(t[2:length(t) - 1], '""', '"') ELSE t END FROM (SELECT tokens[list_position(names, 'Astronomical_Twilight')] AS t)) AS v_astronomical_twilight
   FROM data
 ),
-judged AS (
+checked AS (
   SELECT *,
     trim(line) = '' OR line = header AS skip,
     header IS NULL OR NOT regexp_full_match(line, '(?:"[^"]*(?:""[^"]*)*"|[^,"]*)(?:,(?:"[^"]*(?:""[^"]*)*"|[^,"]*))*') OR len(tokens) <> len(names)
@@ -150,4 +150,4 @@ SELECT file_name, line_no,
   v_civil_twilight AS civil_twilight,
   v_nautical_twilight AS nautical_twilight,
   v_astronomical_twilight AS astronomical_twilight
-FROM judged WHERE NOT coalesce(skip, false) AND NOT is_bad
+FROM checked WHERE NOT coalesce(skip, false) AND NOT is_bad

@@ -153,8 +153,8 @@ def test_ingest_job_rerun_leaves_one_copy(spark):
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_parse_matches_sql(spark, data):
     from conftest import assert_same_rows
-    from crashlens.plans.sql import reference_sql
+    from crashlens.plans.sql import expected_sql
 
     lines = spark.read.parquet(folder(data) + "/accident_csv_lines.parquet")
     good, _ = parse_csv_lines(lines)
-    assert_same_rows(good, folder(data), reference_sql("ingest_accident_csv"))
+    assert_same_rows(good, folder(data), expected_sql("ingest_accident_csv"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, folder
 from crashlens.operators import model as m
 from crashlens.plans import severity
-from crashlens.plans.sql import reference_sql
+from crashlens.plans.sql import expected_sql
 
 
 @pytest.mark.parametrize("name", ["model_features", "index_categories", "evaluate_predictions"])
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_model_query_matches_sql(spark, name, data):
-    assert_same_rows(getattr(severity, name)(spark, folder(data)), folder(data), reference_sql(name))
+    assert_same_rows(getattr(severity, name)(spark, folder(data)), folder(data), expected_sql(name))
 
 
 def test_scores_on_hand_example(spark):

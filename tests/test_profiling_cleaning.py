@@ -1,4 +1,4 @@
-"""Profiles, imputers and the clean table against their reference SQL, and imputer invariants."""
+"""Profiles, imputers and the clean table against the SQL of their expected results, and imputer invariants."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, folder
 from crashlens.operators import impute
 from crashlens.plans import cleaning, profiling
-from crashlens.plans.sql import reference_sql
+from crashlens.plans.sql import expected_sql
 
 PROFILES = [
     "null_counts", "row_count", "column_means", "value_counts", "modes_with_ties",
@@ -20,19 +20,19 @@ PROFILES = [
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_profile_matches_sql(spark, name, data):
     df = getattr(profiling, name)(spark, folder(data))
-    assert_same_rows(df, folder(data), reference_sql(name))
+    assert_same_rows(df, folder(data), expected_sql(name))
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_clean_table_matches_sql(spark, data):
     df = cleaning.clean_table(spark, folder(data))
-    assert_same_rows(df, folder(data), reference_sql("clean_accidents"))
+    assert_same_rows(df, folder(data), expected_sql("clean_accidents"))
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_state_mode_lookup_and_complete_rows(spark, data):
-    assert_same_rows(cleaning.state_mode_lookup_query(spark, folder(data)), folder(data), reference_sql("state_mode_lookup"))
-    assert_same_rows(cleaning.complete_rows_query(spark, folder(data)), folder(data), reference_sql("complete_rows"))
+    assert_same_rows(cleaning.state_mode_lookup_query(spark, folder(data)), folder(data), expected_sql("state_mode_lookup"))
+    assert_same_rows(cleaning.complete_rows_query(spark, folder(data)), folder(data), expected_sql("complete_rows"))
 
 
 def test_clean_job_writes_one_copy_and_profiles(spark, tmp_path):

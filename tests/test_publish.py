@@ -8,13 +8,13 @@ from datetime import datetime
 
 from conftest import assert_same_rows, folder
 from crashlens.plans import publish
-from crashlens.plans.sql import reference_sql
+from crashlens.plans.sql import expected_sql
 from crashlens.sources.csv_files import read_csv, read_named_csv, write_csv, write_headerless_csv
 
 
 def test_clean_csv_round_trip(spark):
     df = publish.write_clean_csv(spark, folder("odd"))
-    assert_same_rows(df, folder("odd"), reference_sql("clean_accidents"))
+    assert_same_rows(df, folder("odd"), expected_sql("clean_accidents"))
 
 
 def test_tricky_values_round_trip(spark, tmp_path):

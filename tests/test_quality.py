@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_rows, folder
 from crashlens.operators import asof, quality
 from crashlens.plans import quality as jobs
-from crashlens.plans.sql import reference_sql
+from crashlens.plans.sql import expected_sql
 
 QUERIES = ["distinct_accidents", "conflicting_ids", "validate_accidents", "unknown_airport_codes", "weather_asof_fill"]
 
@@ -18,7 +18,7 @@ QUERIES = ["distinct_accidents", "conflicting_ids", "validate_accidents", "unkno
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_quality_query_matches_sql(spark, name, data):
     df = getattr(jobs, name)(spark, folder(data))
-    assert_same_rows(df, folder(data), reference_sql(name))
+    assert_same_rows(df, folder(data), expected_sql(name))
 
 
 def test_validation_job_splits_rows(spark):

@@ -1,4 +1,4 @@
-"""Reports and profiles checked against their reference SQL, on sf0.01 and on the odd copy."""
+"""Reports and profiles checked against the SQL of their expected results, on sf0.01 and on the odd copy."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import pytest
 
 from conftest import assert_same_rows
 from crashlens.plans import reports
-from crashlens.plans.sql import reference_sql
+from crashlens.plans.sql import expected_sql
 
-ORACLE_REPORTS = [
+SQL_CHECKED_REPORTS = [
     "count_by_state", "count_by_state_severity", "count_by_city", "count_by_city_severity",
     "count_by_severity", "count_by_hour", "count_by_hour_severity", "count_by_month",
     "count_by_month_severity", "count_by_weekday", "count_by_day_of_month", "count_by_year",
@@ -24,13 +24,13 @@ ORACLE_REPORTS = [
 FUNCTIONS = {"duration_hours": reports.duration_hours_query}
 
 
-@pytest.mark.parametrize("name", ORACLE_REPORTS + ["duration_hours"])
+@pytest.mark.parametrize("name", SQL_CHECKED_REPORTS + ["duration_hours"])
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, name, data):
     from conftest import folder
 
     fn = FUNCTIONS.get(name) or getattr(reports, name)
-    assert_same_rows(fn(spark, folder(data)), folder(data), reference_sql(name))
+    assert_same_rows(fn(spark, folder(data)), folder(data), expected_sql(name))
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -38,5 +38,5 @@ def test_added_reports_match_sql(spark, data):
     from conftest import folder
     from crashlens.plans import quality
 
-    assert_same_rows(reports.severity_by_distance_band(spark, folder(data)), folder(data), reference_sql("severity_by_distance_band"))
-    assert_same_rows(quality.station_reading_coverage(spark, folder(data)), folder(data), reference_sql("station_reading_coverage"))
+    assert_same_rows(reports.severity_by_distance_band(spark, folder(data)), folder(data), expected_sql("severity_by_distance_band"))
+    assert_same_rows(quality.station_reading_coverage(spark, folder(data)), folder(data), expected_sql("station_reading_coverage"))

@@ -1,4 +1,4 @@
-"""Single cleaning and model-preparation steps against their reference SQL."""
+"""Single cleaning and model-preparation steps against the SQL of their expected results."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, folder
 from crashlens.plans import steps
-from crashlens.plans.sql import reference_sql
+from crashlens.plans.sql import expected_sql
 
 STEPS = {
     "fill_zero": steps.fill_zero, "fill_mean": steps.fill_mean, "fill_mode": steps.fill_mode,
@@ -24,11 +24,11 @@ STEPS = {
 @pytest.mark.parametrize("name", sorted(STEPS))
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_step_matches_sql(spark, name, data):
-    assert_same_rows(STEPS[name](spark, folder(data)), folder(data), reference_sql(name))
+    assert_same_rows(STEPS[name](spark, folder(data)), folder(data), expected_sql(name))
 
 
 def test_clean_pipeline_matches_sql(spark):
-    assert_same_rows(steps.clean_pipeline(spark, folder("odd")), folder("odd"), reference_sql("clean_accidents"))
+    assert_same_rows(steps.clean_pipeline(spark, folder("odd")), folder("odd"), expected_sql("clean_accidents"))
 
 
 def test_assembled_vector_has_31_inputs(spark):
