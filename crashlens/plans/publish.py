@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.functions.numeric import EXACT_DECIMAL, rounded_mean_of_hundredths, share_one_decimal, share_whole_percent
 from crashlens.functions.temporal import duration_hundredths, weekday_name
@@ -19,7 +20,7 @@ from crashlens.operators import aggregate as agg
 from crashlens.plans.cleaning import clean_table
 from crashlens.schema import CLEAN_SCHEMA, ROAD_FLAGS, WEATHER_NUMERIC
 from crashlens.session import new_run_dir
-from crashlens.sources.csv_files import read_csv, write_csv, write_headerless_csv
+from crashlens.sources.csv_files import read_csv, read_named_csv, write_csv, write_headerless_csv
 
 MANIFEST_SCHEMA = "table_name string, path string, n_rows bigint, header boolean"
 
@@ -198,3 +199,14 @@ def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the accidents of ``folder`` and write the chart tables to a fresh run folder."""
     out = new_run_dir(spark, "chart_tables")
     return run_chart_tables_job(spark, _clean_for_reports(spark, folder), out)
+
+
+HOUR_COUNT_SCHEMA = T.StructType([T.StructField("hour", T.IntegerType()), T.StructField("count", T.LongType())])
+
+
+def chart_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the chart tables, then read the headerless hour counts back under their names,
+    as a chart reads them."""
+    manifest = chart_tables(spark, folder)
+    path = manifest.where(F.col("table_name") == "hour_count").select("path").first()[0]
+    return read_named_csv(spark, path, HOUR_COUNT_SCHEMA)

@@ -11,8 +11,11 @@ declared schema, never inferred, so a zip code keeps its leading zeros.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.schema import normalize_name
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 CSV_OPTIONS = {
@@ -67,3 +70,26 @@ def read_named_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .schema(schema)
         .csv(path)
     )
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headered CSV files whose header holds raw column names (``Distance(mi)``,
+    ``Humidity(%)``, ...) into the snake-case columns of ``schema``.
+
+    Columns are bound by header name, so the files may order them in any way
+    that is the same in all of them (Spark takes the header of one file for
+    the set). Values are read as text and converted under the declared types;
+    a value that does not convert becomes null.
+    """
+    text = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", "")
+        .option("multiLine", "true")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    by_name = {normalize_name(c): c for c in text.columns}
+    missing = [f.name for f in schema.fields if f.name not in by_name]
+    if missing:
+        raise ValueError(f"columns missing from the CSV header: {missing}")
+    return text.select(*[F.col(f"`{by_name[f.name]}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -53,3 +53,17 @@ def test_report_jobs_write_all_tables(spark):
     with open(files[0], newline="") as fh:
         first = next(csv.reader(fh))
     assert first[0].isdigit() and not hours.header
+
+
+def test_raw_header_csv_binds_by_name(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from crashlens.schema import ACCIDENT_SCHEMA, HEADER_OF, RAW_COLUMNS
+    from crashlens.sources.csv_files import read_raw_csv
+
+    raw = spark.read.parquet(folder("odd") + "/accidents.parquet")
+    shuffled = list(reversed(RAW_COLUMNS))
+    write_csv(raw.select(*[F.col(c).alias(HEADER_OF[c]) for c in shuffled]), str(tmp_path / "raw"))
+    back = read_raw_csv(spark, str(tmp_path / "raw"), ACCIDENT_SCHEMA)
+    assert back.columns == RAW_COLUMNS
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
