@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -74,7 +75,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     try:
         df = reader.parquet(path)
-    except Exception:
+    except AnalysisException:
+        # No batch has written yet (the stream had no input): an empty table.
         if schema is None:
             raise
         return spark.createDataFrame([], schema)

@@ -61,7 +61,6 @@ def brute_force(rows):
             bad.append((f, n))
             continue
         names = next(csv.reader(io.StringIO(header)))
-        raw = [line] if False else next(csv.reader(io.StringIO(line)), [""])
         tokens = _tokens(line)
         if len(tokens) != len(names):
             bad.append((f, n))
@@ -76,7 +75,6 @@ def brute_force(rows):
         except (ValueError, KeyError):
             bad.append((f, n))
             continue
-        del raw
         good.append((f, n, *[values[c] for c in RAW_COLUMNS]))
     return good, bad
 
