@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import model as m
-from crashlens.operators.joins import join_lookup, materialize
+from crashlens.operators.joins import join_lookup
+from crashlens.sources.tables import stage
 from crashlens.plans.cleaning import clean_table
 from crashlens.schema import MODEL_CATEGORIES
 
@@ -19,14 +20,14 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The model input written once to the shared checkpoint folder.
+    """The model input written once as Parquet to the shared checkpoint folder.
 
     The split, the fit and the scoring each pass over the rows; reading them
     from one stored copy avoids re-running the cleaning for each pass and
     survives lost executors. Rows read from few input files are spread over
     the cluster's default parallelism first, so the fit uses every core.
     """
-    return materialize(spread(model_rows(spark, folder)))
+    return stage(spread(model_rows(spark, folder)), "model_rows")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def severity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_model_one_state(spark: SparkSession, folder: str, state: str = "CA") -> DataFrame:
     """The severity model for one state's accidents, without state and time zone as inputs."""
-    rows = materialize(spread(model_rows(spark, folder).where(F.col("state") == state)))
+    rows = stage(spread(model_rows(spark, folder).where(F.col("state") == state)), "model_rows_one_state")
     train, test = m.train_test(rows)
     categories = [c for c in MODEL_CATEGORIES if c not in ("state", "timezone")]
     return _score_model(train, test, m.forest_pipeline(categories=categories))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.schema import TABLE_SCHEMAS
+from crashlens.session import new_run_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,3 +39,16 @@ def airports(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "accident_csv_lines")
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and
+    read it back, cutting its lineage.
+
+    For large intermediate tables: Parquet is columnar and compressed, later
+    passes read only the columns they use, and the copy survives lost
+    executors.
+    """
+    path = new_run_dir(df.sparkSession, f"stage/{label}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
