@@ -1,7 +1,8 @@
 """Streaming jobs over arriving accident reports.
 
 * :func:`distinct_accidents_stream` passes each distinct row on once, however
-  far apart its copies arrive (state: the rows seen, kept by the state store).
+  far apart its copies arrive (state: the rows seen, with when they were first
+  and last seen).
 * :func:`state_severity_counts_stream` and :func:`hourly_counts_stream` keep
   running counts; every row counts however late it arrives, so no watermark
   drops state, and each batch re-emits the full (small) result.
@@ -26,30 +27,27 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _dedupe_key(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Key columns for row equality: doubles with -0.0 folded into 0.0 (NaN is
-    already a single value in Spark's row format)."""
-    keyed = df
-    keys = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            name = f"__k_{field.name}"
-            keyed = keyed.withColumn(name, F.when(F.col(field.name) == 0, F.lit(0.0)).otherwise(F.col(field.name)))
-            keys.append(name)
-        else:
-            keys.append(field.name)
-    return keyed, keys
-
-
 def distinct_accidents_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Write each distinct accident row once to the Parquet table at ``out_path``.
-
-    The file sink records committed files in its log, so a restart neither
-    loses nor repeats rows.
+    """Write each distinct accident row once, one folder per micro-batch under ``out_path``.
+
+    Deduplication is a streaming aggregation over the whole row that keeps
+    the first and last micro-batch time a row was seen. Copies are combined
+    in each task before the shuffle, so a row delivered very many times costs
+    one partial row per task, not a hot task. In update mode a batch emits
+    the rows it touched; a row is new exactly when its first and last times
+    are both the batch's time. Batch times are replayed from the offset log,
+    so a re-run batch emits the same rows into the same folder.
     """
-    keyed, keys = _dedupe_key(stream)
-    deduped = keyed.dropDuplicates(keys).select(*stream.columns)
-    writer = deduped.writeStream.format("parquet").option("path", out_path).outputMode("append")
+    stamped = stream.withColumn("__batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(
+        F.min("__batch_time").alias("__first"), F.max("__batch_time").alias("__last")
+    )
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        new_rows = batch.where(F.col("__first") == F.col("__last")).select(*stream.columns)
+        write_batch(new_rows, out_path, batch_id)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(emit)
     run_until_caught_up(writer, checkpoint)
 
 
@@ -94,7 +92,7 @@ def _accidents(spark: SparkSession, folder: str, max_files: int | None) -> DataF
 
 
 def read_distinct(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(ACCIDENT_SCHEMA).parquet(out_path).select(*RAW_COLUMNS)
+    return read_batches(spark, out_path, ACCIDENT_SCHEMA).select(*RAW_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -97,3 +97,18 @@ def test_stream_queries_over_whole_table(spark):
     raw = spark.read.parquet(folder("sf0.001") + "/accidents.parquet")
     want = raw.groupBy("state", "severity").agg(F.count("*").alias("state_severity_count"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_distinct_stream_with_a_hot_row(spark):
+    raw = spark.read.parquet(folder("sf0.001") + "/accidents.parquet")
+    hot = raw.limit(1)
+    copies = hot.withColumn("copy", F.explode(F.array_repeat(F.lit(1), 1000))).drop("copy")
+    pieces = [copies, raw, copies.union(raw.limit(10)), copies]
+
+    def job(source, base):
+        stream = file_stream(spark, source + "/*", ACCIDENT_SCHEMA)
+        sa.distinct_accidents_stream(stream, f"{base}/out", f"{base}/ck")
+
+    base = _run_in_steps(spark, pieces, job)
+    got = sa.read_distinct(spark, f"{base}/out")
+    assert rows_of_spark(got) == rows_of_spark(distinct_rows(raw))
