@@ -36,11 +36,6 @@ def count_sorted(df: DataFrame, keys: str | Sequence[str], name: str) -> DataFra
     return by_count_desc(count_by(df, keys, name), name, [k for k in keys if isinstance(k, str)])
 
 
-def total_rows(df: DataFrame) -> Column:
-    """The row count of ``df`` as a scalar subquery."""
-    return df.select(F.count(F.lit(1))).scalar()
-
-
 def _share(df: DataFrame, key: str | Sequence[str], percent) -> DataFrame:
     keys = _keys(key)
     counts = count_by(df, keys, "count")

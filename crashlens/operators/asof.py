@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from crashlens.functions.numeric import floor_div
 from crashlens.functions.temporal import epoch_seconds
+from crashlens.operators.joins import left_join_skipping_null_keys
 
 
 def _usable(df: DataFrame, c: str) -> Column:
@@ -82,7 +83,7 @@ def asof_fill(
     """
     latest = latest_readings(rows, readings, key, time, reading_time, fields, lookback_seconds)
     renamed = latest.select(key, time, *[F.col(f).alias(f"__fill_{f}") for f in fields])
-    joined = rows.join(renamed, [key, time], "left")
+    joined = left_join_skipping_null_keys(rows, renamed, [key, time])
     filled = joined.withColumns({
         f: F.when(_usable(rows, f), F.col(f)).otherwise(F.col(f"__fill_{f}")) for f in fields
     })

@@ -28,12 +28,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` materialised, with a broadcast hint if it has at most ``max_rows`` rows."""
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``small`` materialised, with a broadcast hint if it has at most ``max_rows`` rows;
+    and whether it is broadcast."""
     small = materialize(small)
     if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+        return F.broadcast(small), True
+    return small, False
+
+
+def left_join_skipping_null_keys(df: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """Left join in which rows with a null key bypass the shuffle.
+
+    A null key never matches, but a shuffle join sends every such row to one
+    task; here they are passed through with nulls for ``other``'s columns and
+    put back with a union, so a table where many keys are missing has no hot
+    task.
+    """
+    has_keys = F.lit(True)
+    for k in on:
+        has_keys = has_keys & F.col(k).isNotNull()
+    matched = df.where(has_keys).join(other, on=on, how="left")
+    extra = [f for f in other.schema.fields if f.name not in on]
+    unmatched = df.where(~has_keys).select(
+        *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return matched.unionByName(unmatched)
 
 
 def join_lookup(
@@ -43,5 +63,13 @@ def join_lookup(
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join ``df`` to a lookup table, broadcasting it when its measured size allows."""
-    return df.join(bounded_broadcast(lookup, max_rows), on=on, how=how)
+    """Join ``df`` to a lookup table, broadcasting it when its measured size allows.
+
+    Above the bound a left join is a shuffle join with null keys kept out of
+    the shuffle (see :func:`left_join_skipping_null_keys`).
+    """
+    small, broadcast = bounded_broadcast(lookup, max_rows)
+    keys = [on] if isinstance(on, str) else list(on)
+    if how == "left" and not broadcast:
+        return left_join_skipping_null_keys(df, small, keys)
+    return df.join(small, on=keys, how=how)

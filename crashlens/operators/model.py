@@ -23,7 +23,6 @@ from crashlens.schema import MODEL_CALENDAR, MODEL_CATEGORIES, MODEL_FLOAT_MEASU
 
 LABEL = "severity"
 FEATURE_COLUMNS = ["tmc", *MODEL_FLOAT_MEASURES, *ROAD_FLAGS, *MODEL_CALENDAR]
-MODEL_COLUMNS = ["id", LABEL, *FEATURE_COLUMNS, *MODEL_CATEGORIES]
 
 # Forest settings: 12 trees of depth 16, 150 bins (enough for every category
 # column to be split as a category).

@@ -33,6 +33,7 @@ _SEPARATED_FIELD = rf',({_QUOTED}|[^,"]*+)'
 INTEGER_TEXT = r"^[+-]?\d+\z"
 DOUBLE_TEXT = r"^(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
 TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+# Text of the road flags in the extracts.
 FLAG_VALUES = {"True": True, "False": False}
 
 OUTPUT_COLUMNS = ["file_name", "line_no", *RAW_COLUMNS]
@@ -54,7 +55,7 @@ def _typed(value: Column, column: str) -> tuple[Column, Column]:
     """(typed value, true where a present value does not parse) for one column."""
     dtype = ACCIDENT_SCHEMA[column].dataType.simpleString()
     if column in ROAD_FLAGS:
-        typed = F.when(value == "True", F.lit(True)).when(value == "False", F.lit(False))
+        typed = F.when(value == "True", F.lit(FLAG_VALUES["True"])).when(value == "False", F.lit(FLAG_VALUES["False"]))
         return typed, value.isNotNull() & typed.isNull()
     if column in TIME_COLUMNS:
         typed = F.when(value.rlike(TIME_TEXT), value.try_cast("timestamp_ntz"))

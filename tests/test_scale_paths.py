@@ -42,3 +42,12 @@ def test_exact_quantiles_match_sorting(spark):
         xs = sorted(v for k, v in values if k == g)
         want = tuple(next(x for i, x in enumerate(xs) if (i + 1) * 100 >= p * len(xs)) for p in (25, 50, 75))
         assert got[g] == want
+
+
+def test_null_keys_bypass_the_shuffle_join(spark):
+    # made-up rows: a third of them have no key
+    left = spark.createDataFrame([(i, None if i % 3 == 0 else f"k{i % 5}") for i in range(300)], "id int, k string")
+    right = spark.createDataFrame([(f"k{i}", i) for i in range(4)], "k string, v int")
+    got = joins.left_join_skipping_null_keys(left, right, ["k"])
+    want = left.join(right, "k", "left")
+    assert rows_of_spark(got.select("id", "k", "v")) == rows_of_spark(want.select("id", "k", "v"))
