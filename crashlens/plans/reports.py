@@ -8,7 +8,7 @@ straight from the raw table, so such reports never compute a fill lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.numeric import rounded_mean_of_hundredths, share_whole_percent
@@ -354,3 +354,38 @@ def severity_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("severity") == 4).alias("severe_count"),
     )
     return out.withColumn("severe_pct", F.col("severe_count") * F.lit(100.0) / F.col("accidents_count")).orderBy("band")
+
+
+def county_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per (state, county): accidents, severe ones, percentage of the state's
+    accidents, mean duration in hours and most common weather.
+
+    State totals can hide local hot spots; this is the per-state summary one
+    level down. Counts per (state, county, weather) are one pass; the county
+    lines are a second, small aggregation; the state share is a window over
+    the county lines of each state.
+    """
+    df = _hundredths(_clean(spark, folder, "state", "county", "severity", "start_time", "end_time", "weather_condition"))
+    per_weather = df.groupBy("state", "county", "weather_condition").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("severity") == 4).alias("severe"),
+        F.sum("__h").alias("h_sum"),
+        F.count("__h").alias("h_n"),
+    )
+    per_county = per_weather.groupBy("state", "county").agg(
+        F.sum("n").alias("accidents_count"),
+        F.sum("severe").alias("severe_count"),
+        F.sum("h_sum").alias("h_sum"),
+        F.sum("h_n").alias("h_n"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("weather_condition").alias("w"))).alias("top"),
+    )
+    state_rows = F.sum("accidents_count").over(Window.partitionBy("state"))
+    return per_county.select(
+        "state",
+        "county",
+        "accidents_count",
+        "severe_count",
+        (F.col("accidents_count") * F.lit(100.0) / state_rows).alias("pct_of_state"),
+        rounded_mean_of_hundredths(F.col("h_sum"), F.col("h_n")).alias("mean_duration_hr"),
+        F.col("top.w").alias("top_weather"),
+    )

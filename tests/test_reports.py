@@ -40,3 +40,4 @@ def test_added_reports_match_sql(spark, data):
 
     assert_same_rows(reports.severity_by_distance_band(spark, folder(data)), folder(data), expected_sql("severity_by_distance_band"))
     assert_same_rows(quality.station_reading_coverage(spark, folder(data)), folder(data), expected_sql("station_reading_coverage"))
+    assert_same_rows(reports.county_summary(spark, folder(data)), folder(data), expected_sql("county_summary"))
