@@ -107,33 +107,28 @@ def approx_quantiles_by(
     return out.select(*_keys(keys), *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def exact_quantiles_by(
-    df: DataFrame,
+def quantiles_from_counts(
+    counts: DataFrame,
     key: str,
     column: str,
+    count_column: str,
     percents: Sequence[int],
     names: Sequence[str],
 ) -> DataFrame:
-    """Exact discrete quantiles per key: the smallest value v such that at least p
-    percent of the key's non-null values are at most v.
+    """Exact discrete quantiles per key from rows of (key, value, count): the smallest
+    value v such that at least p percent of the key's rows have a value at most v.
 
-    Rows are first reduced to one row per (key, value) with its count; the
-    running count over the values of each key then finds each quantile. The
-    work per key grows with its distinct values, not its rows, and the
-    window sorts with spill, so a hot key does not need to fit in memory.
+    The running count over the values of each key finds each quantile; the
+    window holds one row per distinct value of the key and sorts with spill.
     """
-    counts = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(key, column)
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
+    counts = counts.where(F.col(column).isNotNull())
     w_all = Window.partitionBy(key)
     w_run = w_all.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = counts.select(
         key,
         column,
-        F.sum("__n").over(w_run).alias("__cum"),
-        F.sum("__n").over(w_all).alias("__total"),
+        F.sum(count_column).over(w_run).alias("__cum"),
+        F.sum(count_column).over(w_all).alias("__total"),
     )
     aggs = [
         F.min(F.when(F.col("__cum") * 100 >= F.col("__total") * p, F.col(column))).alias(name)
@@ -142,6 +137,23 @@ def exact_quantiles_by(
     return running.groupBy(key).agg(*aggs)
 
 
+def exact_quantiles_by(
+    df: DataFrame,
+    key: str,
+    column: str,
+    percents: Sequence[int],
+    names: Sequence[str],
+) -> DataFrame:
+    """Exact discrete quantiles per key of a column's non-null values.
+
+    Rows are first reduced to one row per (key, value) with its count, so the
+    work per key grows with its distinct values, not its rows, and a hot key
+    does not need to fit in memory.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(key, column).agg(F.count(F.lit(1)).alias("__n"))
+    return quantiles_from_counts(counts, key, column, "__n", percents, names)
+
+
 def flag_counts(df: DataFrame, flags: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Rows where each boolean flag is true, one output row per flag (and key).
 
@@ -176,12 +188,16 @@ def top_k_per_group(df: DataFrame, group: str, measure: str, keys: Sequence[str]
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def grouped_counts(df: DataFrame, key_sets: dict[str, Sequence[str]], name: str = "count") -> dict[str, DataFrame]:
-    """Several count reports from one scan and one shuffle, by grouping sets.
-
-    Returns one DataFrame per named key set, each with its keys and ``name``.
-    The combined result is small; it is cached so that splitting it into the
-    separate reports does not scan the input again.
+def grouping_sets_agg(
+    df: DataFrame,
+    key_sets: dict[str, Sequence[str]],
+    measures: dict[str, Column],
+) -> dict[str, DataFrame]:
+    """Several grouped aggregations from one scan and one shuffle, by grouping sets.
+
+    Every named key set gets every measure. Returns one DataFrame per key set
+    with its keys and the measures. The combined result is small; it is cached
+    so that splitting it into the separate tables does not scan the input again.
     """
     names = list(key_sets)
     all_keys: list[str] = []
@@ -192,12 +208,17 @@ def grouped_counts(df: DataFrame, key_sets: dict[str, Sequence[str]], name: str
     sets = [[F.col(k) for k in key_sets[n]] for n in names]
     combined = (
         df.groupingSets(sets, *[F.col(k) for k in all_keys])
-        .agg(F.count(F.lit(1)).alias(name), F.grouping_id().alias("__gid"))
+        .agg(*[m.alias(name) for name, m in measures.items()], F.grouping_id().alias("__gid"))
         .cache()
     )
     out = {}
     for n in names:
         keys = list(key_sets[n])
         gid = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in keys)
-        out[n] = combined.where(F.col("__gid") == gid).select(*keys, name)
+        out[n] = combined.where(F.col("__gid") == gid).select(*keys, *measures)
     return out
+
+
+def grouped_counts(df: DataFrame, key_sets: dict[str, Sequence[str]], name: str = "count") -> dict[str, DataFrame]:
+    """Row counts for several key sets from one scan and one shuffle (see :func:`grouping_sets_agg`)."""
+    return grouping_sets_agg(df, key_sets, {name: F.count(F.lit(1))})

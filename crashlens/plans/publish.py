@@ -1,15 +1,15 @@
 """Publishing jobs: the clean table as CSV, the summary reports and the chart tables.
 
-Both report jobs read the clean table once. Every count is computed in one
-grouping-sets aggregation (one scan, one shuffle of partial counts); shares
-and top-k lists are derived from those small counts; the per-severity means
-and quantiles are one more grouped pass. Each table is written as headered
+Both report jobs read the clean table once: every table is derived from one
+grouping-sets aggregation (one scan, one shuffle of partial aggregates) that
+counts rows and sums the measures per key set. Shares, means and exact
+quantiles (from the counts per severity and wind speed) are computed from
+that small result; nothing is persisted. Each table is written as headered
 CSV under its own name, and the job returns a manifest of what it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,17 +51,57 @@ def _report_input(clean: DataFrame) -> DataFrame:
     )
 
 
-def _severity_stats(df: DataFrame) -> DataFrame:
-    """Per severity: wind chill mean (2 decimals), wind speed quantiles, mean duration
-    and the mean of every numeric weather reading, in one grouped pass."""
-    q = F.percentile_approx("wind_speed_mph", [0.25, 0.5, 0.75], 50_000)
-    return df.groupBy("severity").agg(
-        F.round(F.avg(F.col("wind_chill_f").cast(EXACT_DECIMAL)), 2).cast("double").alias("windchillmean"),
-        q.alias("__q"),
-        F.sum("__h").alias("__hs"),
-        F.count("__h").alias("__hn"),
-        *[F.avg(F.col(c).cast(EXACT_DECIMAL)).cast("double").alias(f"{c}_mean") for c in WEATHER_NUMERIC],
-    ).withColumn("mean_duration_by_severity", rounded_mean_of_hundredths(F.col("__hs"), F.col("__hn")))
+# Every table of both jobs is derived from one grouping-sets aggregation: counts,
+# and sums and counts of the measures, for each of these key sets.
+KEY_SETS = {
+    "all": [],
+    "state": ["state"],
+    "state_severity": ["state", "severity"],
+    "city": ["state", "city"],
+    "city_severity": ["state", "city", "severity"],
+    "severity": ["severity"],
+    "severity_wind": ["severity", "wind_speed_mph"],
+    "hour": ["hour"],
+    "hour_severity": ["hour", "severity"],
+    "month": ["month"],
+    "weekday": ["day_of_week"],
+    "timezone": ["timezone"],
+    "tmc": ["tmc"],
+    "sunrise": ["sunrise_sunset"],
+    "weather": ["weather_condition"],
+}
+
+
+def _measures() -> dict:
+    measures = {"n": F.count(F.lit(1)), "h_sum": F.sum("__h"), "h_n": F.count("__h")}
+    for c in WEATHER_NUMERIC:
+        measures[f"{c}_sum"] = F.sum(F.col(c).cast(EXACT_DECIMAL))
+        measures[f"{c}_n"] = F.count(c)
+    for f in ROAD_FLAGS:
+        measures[f"{f}_true"] = F.count_if(F.col(f))
+    return measures
+
+
+def report_aggregates(clean: DataFrame, names) -> dict[str, DataFrame]:
+    """The grouped sums and counts behind the report tables, from one scan of ``clean``."""
+    return agg.grouping_sets_agg(_report_input(clean), {n: KEY_SETS[n] for n in names}, _measures())
+
+
+def _severity_stats(groups: dict[str, DataFrame]) -> DataFrame:
+    """Per severity: wind chill mean (2 decimals), mean duration, the mean of every
+    numeric weather reading and the exact wind speed quartiles (observed values)."""
+    sev = groups["severity"]
+    means = sev.select(
+        "severity",
+        F.round(F.col("wind_chill_f_sum") / F.col("wind_chill_f_n"), 2).cast("double").alias("windchillmean"),
+        rounded_mean_of_hundredths(F.col("h_sum"), F.col("h_n")).alias("mean_duration_by_severity"),
+        *[(F.col(f"{c}_sum") / F.col(f"{c}_n")).cast("double").alias(f"{c}_mean") for c in WEATHER_NUMERIC],
+    )
+    quartiles = agg.quantiles_from_counts(
+        groups["severity_wind"], "severity", "wind_speed_mph", "n", [25, 50, 75],
+        ["q25_wind_speed", "q50_wind_speed", "q75_wind_speed"],
+    )
+    return means.join(quartiles, means["severity"].eqNullSafe(quartiles["severity"]), "left").drop(quartiles["severity"])
 
 
 def _with_total_share(counts: DataFrame, count_col: str, percent) -> DataFrame:
@@ -83,41 +123,31 @@ def _write(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tupl
 
 def report_tables(clean: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
     """The fourteen summary reports, each (table, written with a header)."""
-    df = _report_input(clean)
-    counts = agg.grouped_counts(
-        df,
-        {
-            "state": ["state"],
-            "state_severity": ["state", "severity"],
-            "city": ["state", "city"],
-            "city_severity": ["state", "city", "severity"],
-            "severity": ["severity"],
-            "hour": ["hour"],
-            "hour_severity": ["hour", "severity"],
-            "month": ["month"],
-            "weekday": ["day_of_week"],
-        },
-        "n",
-    )
-    stats = _severity_stats(df).cache()
+    g = report_aggregates(clean, ["state", "state_severity", "city", "city_severity", "severity",
+                                  "severity_wind", "hour", "hour_severity", "month", "weekday"])
+    stats = _severity_stats(g).cache()
     desc = agg.by_count_desc
-    state_share = _with_total_share(counts["state"].withColumnRenamed("n", "count"), "count", share_whole_percent)
-    severity_share = _with_total_share(counts["severity"].withColumnRenamed("n", "count"), "count", share_one_decimal)
+
+    def counted(name: str, measure: str) -> DataFrame:
+        return g[name].select(*KEY_SETS[name], F.col("n").alias(measure))
+
+    state_share = _with_total_share(counted("state", "count"), "count", share_whole_percent)
+    severity_share = _with_total_share(counted("severity", "count"), "count", share_one_decimal)
     return {
-        "state_count": (desc(counts["state"].withColumnRenamed("n", "state_count"), "state_count", ["state"]), True),
-        "state_severity_count": (desc(counts["state_severity"].withColumnRenamed("n", "state_severity_count"), "state_severity_count", ["state", "severity"]), True),
-        "median_wind_speed": (stats.select("severity", F.col("__q")[1].alias("med_val_windspeed")), True),
-        "quartiles_wind_speed": (stats.select("severity", *[F.col("__q")[i].alias(n) for i, n in enumerate(["q25_wind_speed", "q50_wind_speed", "q75_wind_speed"])]), True),
+        "state_count": (desc(counted("state", "state_count"), "state_count", ["state"]), True),
+        "state_severity_count": (desc(counted("state_severity", "state_severity_count"), "state_severity_count", ["state", "severity"]), True),
+        "median_wind_speed": (stats.select("severity", F.col("q50_wind_speed").alias("med_val_windspeed")), True),
+        "quartiles_wind_speed": (stats.select("severity", "q25_wind_speed", "q50_wind_speed", "q75_wind_speed"), True),
         "wind_chill_mean": (stats.select("severity", "windchillmean"), True),
-        "hour_count": (counts["hour"].withColumnRenamed("n", "hour_count").orderBy("hour"), True),
-        "hour_severity_count": (counts["hour_severity"].withColumnRenamed("n", "hour_severity_count").orderBy("hour", "severity"), True),
-        "month_count": (desc(counts["month"].withColumnRenamed("n", "month_count"), "month_count", ["month"]), True),
+        "hour_count": (counted("hour", "hour_count").orderBy("hour"), True),
+        "hour_severity_count": (counted("hour_severity", "hour_severity_count").orderBy("hour", "severity"), True),
+        "month_count": (desc(counted("month", "month_count"), "month_count", ["month"]), True),
         "state_percentage": (state_share.orderBy(F.desc("percentage"), F.desc("count"), "state"), True),
-        "city_count": (desc(counts["city"].withColumnRenamed("n", "city_count"), "city_count", ["state", "city"]), True),
-        "city_severity_count": (desc(counts["city_severity"].withColumnRenamed("n", "city_severity_count"), "city_severity_count", ["state", "city", "severity"]), True),
+        "city_count": (desc(counted("city", "city_count"), "city_count", ["state", "city"]), True),
+        "city_severity_count": (desc(counted("city_severity", "city_severity_count"), "city_severity_count", ["state", "city", "severity"]), True),
         "severity_percentage": (severity_share.orderBy(F.desc("percentage"), "severity"), True),
         "mean_duration_by_severity": (stats.select("severity", "mean_duration_by_severity"), True),
-        "weekday_count": (counts["weekday"].withColumnRenamed("n", "accidents_per_weekday"), True),
+        "weekday_count": (counted("weekday", "accidents_per_weekday"), True),
     }
 
 
@@ -127,50 +157,37 @@ def chart_table_set(clean: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
     Hour, month and road-feature counts are written without a header, for
     readers that name the columns themselves.
     """
-    df = _report_input(clean)
-    counts = agg.grouped_counts(
-        df,
-        {
-            "timezone": ["timezone"],
-            "tmc": ["tmc"],
-            "severity": ["severity"],
-            "city": ["state", "city"],
-            "state": ["state"],
-            "sunrise": ["sunrise_sunset"],
-            "hour": ["hour"],
-            "month": ["month"],
-            "weather": ["weather_condition"],
-        },
-        "accidents_count",
-    )
+    g = report_aggregates(clean, ["all", "timezone", "tmc", "severity", "severity_wind", "city", "state",
+                                  "sunrise", "hour", "month", "weather"])
+    stats = _severity_stats(g).cache()
     desc = agg.by_count_desc
-    stats = _severity_stats(df).cache()
-    state_share = _with_total_share(counts["state"].withColumnRenamed("accidents_count", "count"), "count", share_whole_percent)
+
+    def counted(name: str, measure: str = "accidents_count") -> DataFrame:
+        return g[name].select(*KEY_SETS[name], F.col("n").alias(measure))
+
+    flags = F.array(*[F.struct(F.lit(f).alias("reason"), F.col(f"{f}_true").alias("count")) for f in ROAD_FLAGS])
+    road = g["all"].select(F.explode(flags).alias("p")).select("p.reason", "p.count")
+    state_share = _with_total_share(counted("state", "count"), "count", share_whole_percent)
     return {
-        "timezone": (desc(counts["timezone"], "accidents_count", ["timezone"]), True),
-        "tmc": (desc(counts["tmc"], "accidents_count", ["tmc"]), True),
-        "severity_count": (counts["severity"].orderBy("severity"), True),
-        "city": (desc(counts["city"], "accidents_count", ["state", "city"]), True),
-        "state": (desc(counts["state"], "accidents_count", ["state"]), True),
+        "timezone": (desc(counted("timezone"), "accidents_count", ["timezone"]), True),
+        "tmc": (desc(counted("tmc"), "accidents_count", ["tmc"]), True),
+        "severity_count": (counted("severity").orderBy("severity"), True),
+        "city": (desc(counted("city"), "accidents_count", ["state", "city"]), True),
+        "state": (desc(counted("state"), "accidents_count", ["state"]), True),
         "state_percentage": (state_share.orderBy(F.desc("count"), "state"), True),
-        "sunrise": (desc(counts["sunrise"], "accidents_count", ["sunrise_sunset"]), True),
-        "hour_count": (counts["hour"].select("hour", F.col("accidents_count").alias("count")).orderBy("hour"), False),
-        "month_count": (counts["month"].select("month", F.col("accidents_count").alias("count")).orderBy("month"), False),
-        "road_feature_count": (agg.flag_counts(df, ROAD_FLAGS), False),
+        "sunrise": (desc(counted("sunrise"), "accidents_count", ["sunrise_sunset"]), True),
+        "hour_count": (counted("hour", "count").orderBy("hour"), False),
+        "month_count": (counted("month", "count").orderBy("month"), False),
+        "road_feature_count": (road, False),
         "weather_effects": (stats.select("severity", *[f"{c}_mean" for c in WEATHER_NUMERIC]).orderBy("severity"), True),
         "wind_chill_mean": (stats.select("severity", "windchillmean").orderBy("severity"), True),
-        "weather_condition": (desc(counts["weather"], "accidents_count", ["weather_condition"]), True),
+        "weather_condition": (desc(counted("weather"), "accidents_count", ["weather_condition"]), True),
     }
 
 
 def _run(spark: SparkSession, clean: DataFrame, out_dir: str, build) -> DataFrame:
-    """Persist the report input once (spilling to disk as needed), build and write the tables."""
-    source = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = _write(build(source), out_dir)
-    finally:
-        source.unpersist()
-    return spark.createDataFrame(written, MANIFEST_SCHEMA)
+    """Build the tables from one pass over ``clean`` and write them."""
+    return spark.createDataFrame(_write(build(clean), out_dir), MANIFEST_SCHEMA)
 
 
 def run_reports_job(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:

@@ -67,3 +67,28 @@ def test_raw_header_csv_binds_by_name(spark, tmp_path):
     back = read_raw_csv(spark, str(tmp_path / "raw"), ACCIDENT_SCHEMA)
     assert back.columns == RAW_COLUMNS
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_report_tables_equal_the_single_queries(spark):
+    from conftest import rows_of_spark
+    from crashlens.plans import reports
+
+    data = folder("sf0.01")
+    clean = publish._clean_for_reports(spark, data)
+    tables = {k: v[0] for k, v in publish.report_tables(clean).items()}
+    charts = {k: v[0] for k, v in publish.chart_table_set(clean).items()}
+    pairs = [
+        (tables["state_count"], reports.count_by_state),
+        (tables["state_percentage"], reports.share_by_state),
+        (tables["severity_percentage"], reports.share_by_severity),
+        (tables["mean_duration_by_severity"], reports.mean_duration),
+        (tables["wind_chill_mean"], reports.mean_wind_chill),
+        (tables["quartiles_wind_speed"], reports.quartiles_wind_speed_exact),
+        (tables["weekday_count"], reports.count_by_weekday),
+        (tables["city_severity_count"], reports.count_by_city_severity),
+        (charts["weather_effects"], reports.weather_by_severity),
+        (charts["road_feature_count"], reports.count_by_road_feature),
+        (charts["timezone"], reports.count_by_timezone),
+    ]
+    for table, query in pairs:
+        assert rows_of_spark(table) == rows_of_spark(query(spark, data)), query.__name__
