@@ -112,6 +112,7 @@ def complete_rows(clean: DataFrame) -> DataFrame:
 
 
 def complete_rows_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with no null in any column and no NaN in any double."""
     return complete_rows(clean_table(spark, folder))
 
 

@@ -68,6 +68,7 @@ def count_by_tmc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per severity level."""
     return agg.count_by(_clean(spark, folder, "severity"), ["severity"], "severity_count")
 
 
@@ -77,6 +78,7 @@ def count_by_day_night(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def day_night_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents by day or night (a missing flag counts as day) and severity."""
     df = _clean(spark, folder, "sunrise_sunset", "severity")
     return agg.count_by(df, ["sunrise_sunset", "severity"], "accidents_count")
 
@@ -87,6 +89,7 @@ def count_by_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_condition_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per weather condition (missing counts as Cloudy) and severity."""
     df = _clean(spark, folder, "weather_condition", "severity")
     return agg.count_by(df, ["weather_condition", "severity"], "accidents_count")
 
@@ -105,11 +108,13 @@ def road_feature_by_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per start hour, 0 to 23, wall clock."""
     df = _clean(spark, folder, "start_time").select(F.hour("start_time").alias("hour"))
     return agg.count_by(df, ["hour"], "hour_count")
 
 
 def count_by_hour_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per start hour and severity level."""
     df = _clean(spark, folder, "start_time", "severity").select(F.hour("start_time").alias("hour"), "severity")
     return agg.count_by(df, ["hour", "severity"], "hour_severity_count")
 
@@ -121,6 +126,7 @@ def count_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_by_month_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per calendar month (years pooled) and severity, most first."""
     df = _clean(spark, folder, "start_time", "severity").select(F.month("start_time").alias("month"), "severity")
     return agg.count_sorted(df, ["month", "severity"], "month_severity_count")
 
@@ -132,11 +138,13 @@ def count_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_by_day_of_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per day of the month, 1 to 31."""
     df = _clean(spark, folder, "start_time").select(F.dayofmonth("start_time").alias("day_of_month"))
     return agg.count_by(df, ["day_of_month"], "accidents_per_day_of_month")
 
 
 def count_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per calendar year of the start time."""
     df = _clean(spark, folder, "start_time").select(F.year("start_time").alias("year"))
     return agg.count_by(df, ["year"], "accidents_count")
 
@@ -158,6 +166,7 @@ def hour_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_count_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per state, year and month; months without rows are absent."""
     df = _clean(spark, folder, "state", "start_time").select(
         "state", F.year("start_time").alias("year"), F.month("start_time").alias("month")
     )
@@ -188,11 +197,13 @@ def severity_share_within_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten states with most accidents, ranked 1 to 10, ties by state."""
     counts = agg.count_by(_clean(spark, folder, "state"), ["state"], "state_count")
     return agg.top_k(counts, "state_count", ["state"], 10)
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (state, city) pairs with most accidents, ranked, ties by key."""
     counts = agg.count_by(_clean(spark, folder, "state", "city"), ["state", "city"], "city_count")
     return agg.top_k(counts, "city_count", ["state", "city"], 10)
 
@@ -204,11 +215,13 @@ def top_state_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten weather conditions with most accidents, ranked, ties by name."""
     counts = agg.count_by(_clean(spark, folder, "weather_condition"), ["weather_condition"], "accidents_count")
     return agg.top_k(counts, "accidents_count", ["weather_condition"], 10)
 
 
 def top_cities_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The three cities with most accidents in each state, ranked within the state."""
     counts = agg.count_by(_clean(spark, folder, "state", "city"), ["state", "city"], "city_count")
     return agg.top_k_per_group(counts, "state", "city_count", ["city"], 3)
 

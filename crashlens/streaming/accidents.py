@@ -104,24 +104,28 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_distinct_accidents(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Each distinct accident row once, deduplicated from the streamed table."""
     run = new_run_dir(spark, "stream_distinct_accidents")
     distinct_accidents_stream(_accidents(spark, folder, max_files), f"{run}/out", f"{run}/checkpoint")
     return read_distinct(spark, f"{run}/out")
 
 
 def stream_state_severity_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Running accidents per state and severity, counted from the streamed table."""
     run = new_run_dir(spark, "stream_state_severity_counts")
     state_severity_counts_stream(_accidents(spark, folder, max_files), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Accidents per state and hourly window of the start time, counted from the streamed table."""
     run = new_run_dir(spark, "stream_hourly_counts")
     hourly_counts_stream(_accidents(spark, folder, max_files), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
 def stream_quarantine_accidents(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Rows breaking a record rule (id, reasons), routed from the streamed table."""
     run = new_run_dir(spark, "stream_quarantine_accidents")
     quarantine_stream(_accidents(spark, folder, max_files), f"{run}/valid", f"{run}/quarantine", f"{run}/checkpoint")
     return read_quarantine(spark, f"{run}/quarantine")
