@@ -146,30 +146,38 @@ def fit_forest(train: DataFrame, pipeline: Pipeline | None = None) -> PipelineMo
         data.unpersist()
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """id, true severity and the predicted severity of each row."""
+def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """id, true severity and the predicted severity of each row (plus ``keep`` columns)."""
     scored = model.transform(with_label(rows))
-    return scored.select("id", LABEL, F.col("prediction").cast("int").alias("prediction"))
+    return scored.select("id", *keep, LABEL, F.col("prediction").cast("int").alias("prediction"))
 
 
-def classification_scores(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
-    """One row: n, accuracy and class-weighted F1 of ``prediction`` against ``label``.
+def classification_scores(
+    df: DataFrame, label: str = LABEL, prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """n, accuracy and class-weighted F1 of ``prediction`` against ``label``: one row,
+    or one row per value of the ``by`` columns.
 
     F1 of a class is 2PR / (P + R), 0 when P + R is 0; a class never predicted
-    has precision 0. Classes are weighted by their true row counts.
+    has precision 0. Classes are weighted by their true row counts. Everything
+    is aggregated from the (group, true, predicted) counts.
     """
-    conf = df.groupBy(F.col(label).alias("t"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
-    actual = conf.groupBy(F.col("t").alias("k")).agg(
+    by = list(by)
+    conf = df.groupBy(*by, F.col(label).alias("t"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    actual = conf.groupBy(*by, F.col("t").alias("k")).agg(
         F.sum("c").alias("actual"), F.sum(F.when(F.col("t") == F.col("p"), F.col("c")).otherwise(0)).alias("tp")
     )
-    predicted = conf.groupBy(F.col("p").alias("k")).agg(F.sum("c").alias("predicted"))
-    per_class = actual.join(predicted, actual["k"].eqNullSafe(predicted["k"]), "left").select(
-        "actual", "tp", F.coalesce("predicted", F.lit(0)).alias("predicted")
+    predicted = conf.groupBy(*by, F.col("p").alias("k")).agg(F.sum("c").alias("predicted"))
+    cond = actual["k"].eqNullSafe(predicted["k"])
+    for b in by:
+        cond = cond & actual[b].eqNullSafe(predicted[b])
+    per_class = actual.join(predicted, cond, "left").select(
+        *[actual[b] for b in by], "actual", "tp", F.coalesce("predicted", F.lit(0)).alias("predicted")
     )
     precision = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(F.lit(0.0))
     recall = F.col("tp") / F.col("actual")
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(F.lit(0.0))
-    return per_class.agg(
+    return per_class.groupBy(*by).agg(
         F.sum("actual").alias("n"),
         (F.sum("tp") / F.sum("actual")).alias("accuracy"),
         (F.sum(F.col("actual") * f1) / F.sum("actual")).alias("weighted_f1"),

@@ -90,6 +90,20 @@ def severity_model_one_state(spark: SparkSession, folder: str, state: str = "CA"
     return _score_model(train, test, m.forest_pipeline(categories=categories))
 
 
+def severity_model_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of the severity forest for each feed.
+
+    Severity depends strongly on the feed, so one overall score can hide a
+    feed the model serves badly. One forest is fitted on the training rows;
+    its test predictions are scored per source in one aggregation.
+    """
+    train, test = m.train_test(stored_model_rows(spark, folder))
+    predictions = m.predict(m.fit_forest(train), test, keep=["source"])
+    return m.classification_scores(predictions, by=["source"]).select(
+        "source", F.col("n").alias("test_rows"), "accuracy", "weighted_f1"
+    )
+
+
 # Settings tried by cross-validation: depth and number of trees.
 TUNING_GRID = {"maxDepth": [8, 16], "numTrees": [12]}
 TUNING_FOLDS = 3

@@ -68,3 +68,20 @@ def test_one_state_model(spark):
     row = severity.severity_model_one_state(spark, folder("sf0.01"), "CA").first()
     assert abs(row.test_rows / (row.train_rows + row.test_rows) - 0.3) <= 0.01
     assert row.accuracy > 0.5
+
+
+def test_grouped_scores_match_per_group_scores(spark):
+    rows = [("a", 2, 2), ("a", 2, 2), ("a", 2, 2), ("a", 3, 2), ("b", 1, 1), ("b", 4, 3), ("b", 3, 3)]
+    df = spark.createDataFrame(rows, "g string, severity int, prediction int")
+    grouped = {r.g: (r.n, r.accuracy, r.weighted_f1) for r in m.classification_scores(df, by=["g"]).collect()}
+    for g in ("a", "b"):
+        one = m.classification_scores(df.where(df.g == g)).first()
+        assert grouped[g] == pytest.approx((one.n, one.accuracy, one.weighted_f1))
+    assert grouped["a"] == pytest.approx((4, 0.75, 9 / 14))
+
+
+def test_model_by_source(spark):
+    out = {r.source: r for r in severity.severity_model_by_source(spark, folder("sf0.01")).collect()}
+    whole = severity.severity_model(spark, folder("sf0.01")).first()
+    assert sum(r.test_rows for r in out.values()) == whole.test_rows
+    assert all(0.0 <= r.accuracy <= 1.0 for r in out.values())
