@@ -1,10 +1,10 @@
 """Publishing jobs: the clean table as CSV, the summary reports and the chart tables.
 
-Both report jobs read the clean table once: every table is derived from one
-grouping-sets aggregation (one scan, one shuffle of partial aggregates) that
-counts rows and sums the measures per key set. Shares, means and exact
-quantiles (from the counts per severity and wind speed) are computed from
-that small result; nothing is persisted. Each table is written as headered
+Both report jobs read the clean table in two column-pruned passes and persist
+nothing: one grouping-sets aggregation (one scan, one shuffle of partial
+aggregates) counts rows per key set, and one grouped pass takes the exact
+per-severity sums of the readings. Shares, means and exact quantiles (from
+the counts per severity and wind speed) are computed from those small results. Each table is written as headered
 CSV under its own name, and the job returns a manifest of what it wrote.
 """
 
@@ -73,24 +73,33 @@ KEY_SETS = {
 
 
 def _measures() -> dict:
+    """Measures taken for every key set: fixed-width counts and sums only, so the
+    grouping-sets pass stays cheap however many key sets it serves."""
     measures = {"n": F.count(F.lit(1)), "h_sum": F.sum("__h"), "h_n": F.count("__h")}
-    for c in WEATHER_NUMERIC:
-        measures[f"{c}_sum"] = F.sum(F.col(c).cast(EXACT_DECIMAL))
-        measures[f"{c}_n"] = F.count(c)
     for f in ROAD_FLAGS:
         measures[f"{f}_true"] = F.count_if(F.col(f))
     return measures
 
 
 def report_aggregates(clean: DataFrame, names) -> dict[str, DataFrame]:
-    """The grouped sums and counts behind the report tables, from one scan of ``clean``."""
-    return agg.grouping_sets_agg(_report_input(clean), {n: KEY_SETS[n] for n in names}, _measures())
+    """The grouped counts behind the report tables, from one scan of ``clean``; with
+    ``severity`` also the exact per-severity reading sums, from a second, narrow pass."""
+    df = _report_input(clean)
+    groups = agg.grouping_sets_agg(df, {n: KEY_SETS[n] for n in names}, _measures())
+    if "severity" in names:
+        # Exact decimal sums are costly; they are taken for the one key that needs them.
+        groups["severity_readings"] = df.groupBy("severity").agg(
+            *[F.sum(F.col(c).cast(EXACT_DECIMAL)).alias(f"{c}_sum") for c in WEATHER_NUMERIC],
+            *[F.count(c).alias(f"{c}_n") for c in WEATHER_NUMERIC],
+        )
+    return groups
 
 
 def _severity_stats(groups: dict[str, DataFrame]) -> DataFrame:
     """Per severity: wind chill mean (2 decimals), mean duration, the mean of every
     numeric weather reading and the exact wind speed quartiles (observed values)."""
-    sev = groups["severity"]
+    readings = groups["severity_readings"].withColumnRenamed("severity", "__sev")
+    sev = groups["severity"].join(readings, F.col("severity").eqNullSafe(F.col("__sev")), "inner").drop("__sev")
     means = sev.select(
         "severity",
         F.round(F.col("wind_chill_f_sum") / F.col("wind_chill_f_n"), 2).cast("double").alias("windchillmean"),
