@@ -12,6 +12,7 @@ from crashlens.operators.joins import join_lookup
 from crashlens.sources.tables import stage
 from crashlens.plans.cleaning import clean_table
 from crashlens.schema import MODEL_CATEGORIES
+from crashlens.session import new_run_dir
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +55,16 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the forest on the training rows; one row per input with its importance."""
+    """Fit the forest on the training rows and save the fitted pipeline (category indexes,
+    assembler and forest) to a fresh folder under the shared folder; one row per input with
+    its importance and the saved model's path."""
     train, _ = m.train_test(stored_model_rows(spark, folder))
     model = m.fit_forest(train)
+    path = new_run_dir(spark, "train_forest") + "/model"
+    model.write().overwrite().save(path)
     importances = m.feature_importances(model)
     return spark.createDataFrame(
-        [(name, value) for name, value in importances], "feature string, importance double"
+        [(name, value, path) for name, value in importances], "feature string, importance double, model_path string"
     )
 
 

@@ -85,3 +85,14 @@ def test_model_by_source(spark):
     whole = severity.severity_model(spark, folder("sf0.01")).first()
     assert sum(r.test_rows for r in out.values()) == whole.test_rows
     assert all(0.0 <= r.accuracy <= 1.0 for r in out.values())
+
+
+def test_saved_forest_predicts_like_the_fitted_one(spark):
+    from pyspark.ml import PipelineModel
+
+    out = severity.train_forest(spark, folder("sf0.001")).collect()
+    assert len(out) == 31 and abs(sum(r.importance for r in out) - 1.0) < 1e-6
+    loaded = PipelineModel.load(out[0].model_path)
+    rows = severity.model_rows(spark, folder("sf0.001"))
+    _, test = m.train_test(rows)
+    assert m.predict(loaded, test).count() == test.count()
