@@ -112,3 +112,20 @@ def test_distinct_stream_with_a_hot_row(spark):
     base = _run_in_steps(spark, pieces, job)
     got = sa.read_distinct(spark, f"{base}/out")
     assert rows_of_spark(got) == rows_of_spark(distinct_rows(raw))
+
+
+def test_weather_fill_stream_equals_batch_fill(spark):
+    from crashlens.plans import quality
+    from crashlens.streaming import weather_fill
+
+    raw = spark.read.parquet(folder("odd") + "/accidents.parquet")
+    pieces = raw.randomSplit([1.0, 1.0], seed=3)
+    readings = folder("odd") + "/weather_obs.parquet"
+
+    def job(source, base):
+        stream = file_stream(spark, source + "/*", ACCIDENT_SCHEMA)
+        weather_fill.weather_fill_stream(stream, readings, f"{base}/out", f"{base}/ck")
+
+    base = _run_in_steps(spark, pieces, job)
+    got = spark.read.parquet(f"{base}/out").drop("batch_id")
+    assert rows_of_spark(got) == rows_of_spark(quality.weather_asof_fill(spark, folder("odd")))
