@@ -82,16 +82,27 @@ def clean_table(spark: SparkSession, folder: str, columns: Sequence[str] | None
     return clean_accidents(tables.accidents(spark, folder), columns)
 
 
-def run_clean_job(spark: SparkSession, raw: DataFrame, out_path: str) -> dict[str, DataFrame]:
+def run_clean_job(
+    spark: SparkSession, raw: DataFrame, out_path: str, partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Clean ``raw`` and write the result as Parquet to ``out_path``, replacing earlier output.
 
     The write commits as a whole: a run stopped half way leaves no partial
-    table visible, and a rerun overwrites, so one complete copy remains. The
-    null profile before and after cleaning is returned with the written table.
+    table visible, and a rerun overwrites, so one complete copy remains. With
+    ``partition_by`` (for example ``["state"]``) the table is written in one
+    folder per value, so later filters on those columns skip whole folders.
+    The rows are first rebalanced on those columns: each task writes few
+    folders, and adaptive execution splits a value holding a large share of
+    the rows over several tasks instead of one. The null profile before and
+    after cleaning is returned with the written table.
     """
     before = null_counts(raw)
-    clean_accidents(raw).write.mode("overwrite").parquet(out_path)
-    written = spark.read.schema(CLEAN_SCHEMA).parquet(out_path)
+    clean = clean_accidents(raw)
+    writer = clean.write.mode("overwrite")
+    if partition_by:
+        writer = clean.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer.parquet(out_path)
+    written = spark.read.schema(CLEAN_SCHEMA).parquet(out_path).select(*CLEAN_COLUMNS)
     return {"table": written, "nulls_before": before, "nulls_after": null_counts(written)}
 
 

@@ -97,3 +97,17 @@ def test_imputers_keep_rows_and_are_idempotent(spark):
     present = raw.where(F.col("city").isNotNull()).select("city").groupBy("city").count()
     kept = once.join(present, "city", "left_semi").count()
     assert kept >= raw.where(F.col("city").isNotNull()).count()
+
+
+def test_clean_job_partitioned_by_state_prunes_folders(spark, tmp_path):
+    from conftest import rows_of_spark
+    from crashlens.sources import tables
+
+    raw = tables.accidents(spark, folder("sf0.001"))
+    out = cleaning.run_clean_job(spark, raw, str(tmp_path / "by_state"), partition_by=["state"])["table"]
+    assert len(out.columns) == 47 and out.columns[-1] == "astronomical_twilight"
+    assert rows_of_spark(out) == rows_of_spark(cleaning.clean_accidents(raw))
+    ca = out.where(F.col("state") == "CA")
+    plan = ca._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(state" in plan and "(state" in plan
+    assert ca.count() == raw.where(F.col("state") == "CA").count()
