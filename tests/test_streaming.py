@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import folder, rows_of_spark
@@ -71,8 +72,9 @@ def test_counts_and_quarantine_streams_over_restarts(spark):
     assert valid.count() + bad.count() == raw.count()
 
 
-def test_csv_stream_waits_for_headers(spark):
-    lines = spark.read.parquet(folder("sf0.01") + "/accident_csv_lines.parquet")
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_csv_stream_waits_for_headers(spark, data):
+    lines = spark.read.parquet(folder(data) + "/accident_csv_lines.parquet")
     files = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     early = files[: len(files) // 2]
     # data lines of half the files arrive before any header; headers come in the second piece
