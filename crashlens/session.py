@@ -8,7 +8,7 @@ which happens in local runs and tests.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -41,9 +41,14 @@ def build_session(master: str | None = None, app_name: str = "crashlens", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up if the session names none."""
+    """The folder that the driver and all executors share, from ``spark.checkpoint.dir``.
+
+    A session without that setting gets a private temporary folder if it runs
+    in local mode, where driver and executors are one process. On a cluster
+    such a folder would be invisible to executors, so a missing setting is an error.
+    """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
@@ -51,16 +56,12 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="crashlens-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared folder for one run of ``job``."""
-    base = shared_dir(spark)
-    path = f"{base}/crashlens/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A path under the shared folder for one run of ``job``; Spark's writers create it."""
+    return f"{shared_dir(spark)}/crashlens/{job}/{uuid.uuid4().hex}"
