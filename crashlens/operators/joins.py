@@ -3,8 +3,8 @@
 A lookup built by aggregation (one row per state, per station, per file) is
 usually tiny, but its size is not known before it runs: the planner estimates
 an aggregate from its input and would shuffle the large side. These helpers
-materialise the lookup in the shared checkpoint folder, count it, and broadcast
-it only when the count is within a bound; above the bound the join stays a
+materialise the lookup in the shared checkpoint folder, measure it, and broadcast
+it only when its rows and their size are within bounds; above them the join stays a
 shuffle join, where adaptive execution still splits skewed keys.
 """
 
@@ -17,6 +17,8 @@ from crashlens.session import shared_dir
 
 # Rows a lookup may have and still be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
+# Bytes of text that these rows may have when printed, which bounds their size in memory.
+BROADCAST_MAX_BYTES = 16_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -29,12 +31,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``small`` materialised, with a broadcast hint if it has at most ``max_rows`` rows;
-    and whether it is broadcast."""
+    """``small`` materialised, with a broadcast hint if it has at most ``max_rows`` rows
+    and BROADCAST_MAX_BYTES; and whether it is broadcast."""
     small = materialize(small)
-    if small.count() <= max_rows:
-        return F.broadcast(small), True
-    return small, False
+    if small.count() > max_rows:
+        return small, False
+    printed = F.sum(F.octet_length(F.struct(*small.columns).cast("string")))
+    if (small.agg(printed).first()[0] or 0) > BROADCAST_MAX_BYTES:
+        return small, False
+    return F.broadcast(small), True
 
 
 def left_join_skipping_null_keys(df: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
