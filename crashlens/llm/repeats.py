@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.fm_index import FMIndex
 from crashlens.llm.words import hashed_words, mix, sequence_hashes
-from crashlens.operators.joins import join_lookup
 from crashlens.sources.tables import stage, table_path
 
 WINDOW_WORDS = 20
@@ -85,12 +84,16 @@ def _repeated_windows(shard: pa.Table) -> pa.Table:
     hit = windows[FMIndex(text, WINDOW_WORDS).earlier(text, places[windows])]
     own = segment[hit]
     start = shard["start"].to_numpy()[own] + hit - (np.cumsum(sizes) - sizes)[own]
-    return pa.table({"doc_id": shard["doc_id"].to_numpy()[own], "start": start.astype(np.int32), "length": np.full(len(hit), WINDOW_WORDS, np.int32)})
+    # Neighbouring windows of a segment become one range.
+    first = np.flatnonzero(np.append(True, (np.diff(hit) != 1) | (np.diff(own) != 0))[: len(hit)])
+    run = np.diff(np.append(first, len(hit)))
+    return pa.table({"doc_id": shard["doc_id"].to_numpy()[own[first]], "start": start[first].astype(np.int32), "length": (run + WINDOW_WORDS - 1).astype(np.int32)})
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """(doc_id, start, length) of word ranges whose windows all start earlier elsewhere; ranges may overlap."""
-    segments = docs.mapInArrow(_segments, "anchor long, content long, doc_id long, start int, windows int")
+    # One shuffle by anchor serves both windows below.
+    segments = docs.mapInArrow(_segments, "anchor long, content long, doc_id long, start int, windows int").repartition("anchor")
     same_anchor = Window.partitionBy("anchor")
     in_order = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     ranked = segments.withColumn("copy", F.row_number().over(in_order)) \
@@ -102,7 +105,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
 
     different = ranked.where("copy = 1")
     lists = different.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "contents")).alias("segments"))
-    texts = join_lookup(docs, lists, on="doc_id", how="inner")
+    texts = docs.join(lists, "doc_id")
     usual = texts.withColumn("segments", F.filter("segments", lambda s: s.contents <= LARGEST_ANCHOR)).mapInArrow(
         _with_words, "anchor long, doc_id long, start int, words array<int>")
     shards = max(1, -(-different.count() // SHARD_SEGMENTS))
@@ -151,7 +154,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ranges = stage(repeated_words(docs), "repeated_words").groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("ranges"))
-    return join_lookup(docs, ranges, on="doc_id", how="left").select("doc_id", "text", "ranges").mapInArrow(
+    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
         _without, "doc_id long, n_words long, n_removed long, text string")
 
 
