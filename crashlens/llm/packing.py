@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,9 @@ END_ID = 1
 #: Rests packed together; bounds a task's memory.
 POOL = 200_000
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 2_000_000
+#: ASCII marks, without the apostrophe.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -79,30 +83,57 @@ def fill_sequences(lengths: Iterable[int], size: int) -> Iterator[list[int]]:
 class WordIds:
     """Token ids of texts as little-endian unsigned 32-bit bytes, from remembered words.
 
-    For tokenizers that never join characters across ASCII white space and give it no ids.
+    For tokenizers that lower-case, give white space no ids, and part letters and
+    digits from the marks after them. Equal words with other capitals or other marks at the end
+    then share their first part, which is encoded once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def parts(word: bytes) -> tuple[bytes, ...]:
+        """The word, or its lower-cased start and the marks after it. Words that may hold a contraction or a special token stay whole."""
+        if b"'" in word or b"<|" in word:
+            return (word,)
+        lowered = word.lower()
+        start = lowered.rstrip(MARKS)
+        return (start, lowered[len(start):]) if start and start.decode()[-1].isalnum() else (word,)
+
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known.clear()
         split = [t.split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for a in range(0, len(new), 10_000):
-            part = new[a: a + 10_000]
+        known = self.known
+        new = {w: self.parts(w) for w in set().union(*split) if w not in known}
+        other = []
+        for part in {p for parts in new.values() for p in parts if p not in known}:
+            if part.isalpha() and part.islower():
+                # Lower-case ASCII letters pass normalisation and splitting unchanged.
+                known[part] = array("I", [t.id for t in self.model.tokenize(part.decode())]).tobytes()
+            else:
+                other.append(part)
+        for a in range(0, len(other), 10_000):
+            part = other[a: a + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
+        known.update((w, b"".join([known[p] for p in parts])) for w, parts in new.items())
+        return (b"".join([known[w] for w in words]) for words in split)
+
+
+@lru_cache(maxsize=1)
+def word_ids_of(path: str) -> WordIds:
+    """One tokenizer per worker process, which keeps its words from task to task."""
+    return WordIds(path)
 
 
 def _packer(tokenizer_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(tokenizer_path)
+        word_ids = word_ids_of(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
 
         def placed(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
