@@ -154,10 +154,14 @@ def modes_with_ties(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
     decimal form) and n. The per-group maxima are joined back to the counts,
     both already reduced to one row per distinct value.
     """
+    number = F.col("v_num")
+    # From ten million up, a plain cast would write an exponent.
+    whole = (number == F.floor(number)) & (F.abs(number) < 1e15)
+    printed = F.when(whole, F.concat(number.cast("bigint").cast("string"), F.lit(".0"))).otherwise(number.cast("string"))
     counts = (
         group_value_counts(df, group, columns)
         .where(F.col("group_key").isNotNull() & ~F.col("missing"))
-        .withColumn("value", F.coalesce(F.col("v_text"), F.col("v_num").cast("string")))
+        .withColumn("value", F.coalesce(F.col("v_text"), printed))
     )
     maxima = counts.groupBy("group_key", "column_name").agg(F.max("n").alias("n"))
     return counts.join(maxima, ["group_key", "column_name", "n"], "inner").select(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +24,7 @@ from crashlens.schema import MODEL_CALENDAR, MODEL_CATEGORIES, MODEL_FLOAT_MEASU
 LABEL = "severity"
 FEATURE_COLUMNS = ["tmc", *MODEL_FLOAT_MEASURES, *ROAD_FLAGS, *MODEL_CALENDAR]
 
-# Forest settings: 12 trees of depth 16, 150 bins (enough for every category
-# column to be split as a category).
+# Forest settings: 12 trees of depth 16, 150 bins.
 FOREST_PARAMS = {"numTrees": 12, "maxDepth": 16, "maxBins": 150}
 # Training settings that change how fast the forest is grown, not the trees:
 # deep trees grow faster when each row's node is cached and more nodes are
@@ -122,15 +121,21 @@ def forest_pipeline(
     **forest_params,
 ) -> Pipeline:
     """Index the category columns (most frequent first, unseen values allowed),
-    assemble every input into one vector and fit a random forest on the label."""
+    assemble every input into one vector and fit a random forest on the label.
+
+    The indexes enter as ordered numbers. As categories, a column with more
+    values than the forest has bins would stop the fit.
+    """
     params = {**FOREST_PARAMS, **forest_params}
     indexed = [f"{c}_index" for c in categories]
     indexer = StringIndexer(
         inputCols=list(categories), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
     )
-    assembler = VectorAssembler(inputCols=[*numeric, *indexed], outputCol="features")
+    ordered = [f"{c}_order" for c in categories]
+    orders = SQLTransformer(statement=f"SELECT *, {', '.join(f'{i} + 0D AS {o}' for i, o in zip(indexed, ordered))} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[*numeric, *ordered], outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **TRAINING_PARAMS, **params)
-    return Pipeline(stages=[indexer, assembler, forest])
+    return Pipeline(stages=[indexer, orders, assembler, forest])
 
 
 def with_label(df: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from crashlens.schema import MODEL_CATEGORIES
 from crashlens.session import new_run_dir
 
 
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 500_000, 16
+
+
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The model input built from the raw accident table of ``folder``."""
     return m.model_features(clean_table(spark, folder))
@@ -25,18 +28,19 @@ def stored_model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     The split, the fit and the scoring each pass over the rows; reading them
     from one stored copy avoids re-running the cleaning for each pass and
-    survives lost executors. Rows read from few input files are spread over
-    the cluster's default parallelism first, so the fit uses every core.
+    survives lost executors.
     """
-    return stage(spread(model_rows(spark, folder)), "model_rows")
+    return spread(stage(model_rows(spark, folder), "model_rows"))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread evenly over at least the default parallelism of the cluster."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """``df`` dealt by id into one partition per ROWS_PER_PARTITION, LEAST_PARTITIONS at least, each in order.
+
+    The forest's bagging draws rows by their place, so a layout that follows
+    from the rows alone gives the same trees on any cluster and file count.
+    """
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, "id").sortWithinPartitions(*df.columns)
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +93,7 @@ def severity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_model_one_state(spark: SparkSession, folder: str, state: str = "CA") -> DataFrame:
     """The severity model for one state's accidents, without state and time zone as inputs."""
-    rows = stage(spread(model_rows(spark, folder).where(F.col("state") == state)), "model_rows_one_state")
+    rows = spread(stage(model_rows(spark, folder).where(F.col("state") == state), "model_rows_one_state"))
     train, test = m.train_test(rows)
     categories = [c for c in MODEL_CATEGORIES if c not in ("state", "timezone")]
     return _score_model(train, test, m.forest_pipeline(categories=categories))

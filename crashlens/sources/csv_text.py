@@ -32,7 +32,7 @@ _SEPARATED_FIELD = rf',({_QUOTED}|[^,"]*+)'
 
 INTEGER_TEXT = r"^[+-]?\d+\z"
 DOUBLE_TEXT = r"^(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d+)?\z"
 # Text of the road flags in the extracts.
 FLAG_VALUES = {"True": True, "False": False}
 
@@ -46,9 +46,9 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(token: Column) -> Column:
-    """A token's value: null if empty, the inner text with ``""`` undoubled if quoted."""
-    inner = F.regexp_replace(F.regexp_extract(token, r'^"(.*)"\z', 1), '""', '"')
-    return F.when(token == "", F.lit(None).cast("string")).when(token.startswith('"'), inner).otherwise(token)
+    """A token's value: null if empty (quoted or not), the inner text with ``""`` undoubled if quoted."""
+    inner = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.isin("", '""'), F.lit(None).cast("string")).when(token.startswith('"'), inner).otherwise(token)
 
 
 def _typed(value: Column, column: str) -> tuple[Column, Column]:
@@ -109,7 +109,7 @@ def parse_with_layout(lines: DataFrame, header_column: str = "header") -> DataFr
         typed, bad = _typed(F.col(f"__v_{column}"), column)
         typed_cols[column] = typed.cast(ACCIDENT_SCHEMA[column].dataType)
         bad_value = bad_value | bad
-    skip = (F.trim(F.col("line")) == "") | F.coalesce(F.col("line") == header, F.lit(False))
+    skip = F.col("line").rlike(r"^\s*\z") | F.coalesce(F.col("line") == header, F.lit(False))
     reason = (
         F.when(header.isNull(), F.lit("no_header"))
         .when(~F.col("__grammar_ok"), F.lit("malformed_csv"))
@@ -158,10 +158,3 @@ def good_rows(parsed: DataFrame) -> DataFrame:
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The lines of a parsed table that did not parse, with the reason."""
     return parsed.where(~F.col("skip") & F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-
-def split_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of good lines, quarantined lines) from raw extract lines, each
-    evaluated lazily from the lines; to write both, persist :func:`parse_csv_lines`."""
-    parsed = parse_csv_lines(lines)
-    return good_rows(parsed), quarantined_lines(parsed)

@@ -42,8 +42,10 @@ def weather_fill_stream(
             span = batch.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
             readings = spark.read.schema(WEATHER_OBS_SCHEMA).parquet(readings_path)
             if span.lo is not None:
-                lo = F.lit(span.lo) - F.make_dt_interval(secs=F.lit(lookback_seconds))
-                readings = readings.where((F.col("obs_time") >= lo) & (F.col("obs_time") <= F.lit(span.hi)))
+                # Wall-clock literals: a plain one would be an instant in the session's time zone.
+                first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (span.lo, span.hi))
+                lo = first - F.make_dt_interval(secs=F.lit(lookback_seconds))
+                readings = readings.where((F.col("obs_time") >= lo) & (F.col("obs_time") <= last))
             filled = asof_fill(batch, readings, "airport_code", "t", "obs_time", WEATHER_FIELDS, lookback_seconds)
             write_batch(filled.select("id", "t", *WEATHER_FIELDS), out_path, batch_id)
         finally:
