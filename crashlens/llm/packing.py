@@ -28,8 +28,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Rests packed together; bounds a task's memory.
 POOL = 200_000
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 2_000_000
+#: Word parts whose ids a worker remembers from task to task, about 200 bytes each.
+KNOWN_PARTS = 700_000
 #: ASCII marks, without the apostrophe.
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -91,7 +91,8 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.known_parts: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
     @staticmethod
     def parts(word: bytes) -> tuple[bytes, ...]:
@@ -103,11 +104,13 @@ class WordIds:
         return (start, lowered[len(start):]) if start and start.decode()[-1].isalnum() else (word,)
 
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known_parts) > KNOWN_PARTS:
+            self.known_parts.clear()
+        if len(self.words) > KNOWN_PARTS:
+            self.words.clear()
         split = [t.split() for t in texts]
-        known = self.known
-        new = {w: self.parts(w) for w in set().union(*split) if w not in known}
+        known, of_word = self.known_parts, self.words
+        new = {w: self.parts(w) for w in set().union(*split) if w not in of_word}
         other = []
         for part in {p for parts in new.values() for p in parts if p not in known}:
             if part.isalpha() and part.islower():
@@ -119,8 +122,8 @@ class WordIds:
             part = other[a: a + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
-        known.update((w, b"".join([known[p] for p in parts])) for w, parts in new.items())
-        return (b"".join([known[w] for w in words]) for words in split)
+        of_word.update((w, known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])) for w, parts in new.items())
+        return (b"".join([of_word[w] for w in words]) for words in split)
 
 
 @lru_cache(maxsize=1)
@@ -162,6 +165,8 @@ def _packer(tokenizer_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch
             if len(pool) >= POOL:
                 yield from placed(pool)
                 pool = []
+        # An idle worker keeps only the parts.
+        word_ids.words.clear()
         yield from placed(pool)
 
     return pack
