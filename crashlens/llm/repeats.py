@@ -61,12 +61,12 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for n, (doc, segments) in enumerate(zip(batch.column(0).slice(first, end - first).to_pylist(), batch.column(2).slice(first, end - first).to_pylist())):
                 for s in segments:
                     at = before[n] + s["start"]
-                    rows.append((s["anchor"], doc, s["start"], codes[at: at + s["windows"] + WINDOW_WORDS - 1]))
+                    rows.append((s["anchor"], s["common"], doc, s["start"], codes[at: at + s["windows"] + WINDOW_WORDS - 1]))
             if rows:
-                anchor, doc, start, found = zip(*rows)
+                anchor, common, doc, start, found = zip(*rows)
                 bounds = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
-                                                  pa.ListArray.from_arrays(bounds, np.concatenate(found))], names=["anchor", "doc_id", "start", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(common, pa.bool_()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
+                                                  pa.ListArray.from_arrays(bounds, np.concatenate(found))], names=["anchor", "common", "doc_id", "start", "words"])
 
 
 def _repeated_windows(shard: pa.Table) -> pa.Table:
@@ -104,25 +104,21 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     copies = ranked.where("copy > 1").select("doc_id", "start", covered)
 
     different = ranked.where("copy = 1")
-    lists = different.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "contents")).alias("segments"))
-    texts = docs.join(lists, "doc_id")
-    usual = texts.withColumn("segments", F.filter("segments", lambda s: s.contents <= LARGEST_ANCHOR)).mapInArrow(
-        _with_words, "anchor long, doc_id long, start int, words array<int>")
-    shards = max(1, -(-different.count() // SHARD_SEGMENTS))
-    indexed = usual.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_repeated_windows, "doc_id long, start int, length int")
-    found = copies.unionByName(indexed)
-
-    if different.where(F.col("contents") > LARGEST_ANCHOR).take(1):
-        large = texts.withColumn("segments", F.filter("segments", lambda s: s.contents > LARGEST_ANCHOR)).mapInArrow(
-            _with_words, "anchor long, doc_id long, start int, words array<int>")
-        at = F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS)
-        windows = large.select("doc_id", F.explode(F.transform(at, lambda i: F.struct(
-            (F.col("start") + i).alias("start"), F.xxhash64(F.slice("words", i + 1, WINDOW_WORDS)).alias("window")))).alias("w")).select("doc_id", "w.*")
-        windows = stage(windows, "windows_of_large_anchors")
-        first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        later = windows.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
-        found = found.unionByName(later.select("doc_id", "start", F.lit(WINDOW_WORDS).alias("length")))
-    return found
+    common = (F.col("contents") > LARGEST_ANCHOR).alias("common")
+    lists = different.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", common)).alias("segments"))
+    # The texts are shuffled once for the words of all segments.
+    with_words = stage(docs.join(lists, "doc_id").mapInArrow(
+        _with_words, "anchor long, common boolean, doc_id long, start int, words array<int>"), "segment_words")
+    shards = max(1, -(-with_words.where("not common").count() // SHARD_SEGMENTS))
+    indexed = with_words.where("not common").select("anchor", "doc_id", "start", "words") \
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_repeated_windows, "doc_id long, start int, length int")
+
+    at = F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS)
+    windows = with_words.where("common").select("doc_id", F.explode(F.transform(at, lambda i: F.struct(
+        (F.col("start") + i).alias("start"), F.xxhash64(F.slice("words", i + 1, WINDOW_WORDS)).alias("window")))).alias("w")).select("doc_id", "w.*")
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
+    return copies.unionByName(indexed).unionByName(later.select("doc_id", "start", F.lit(WINDOW_WORDS).alias("length")))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
