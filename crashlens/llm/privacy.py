@@ -170,11 +170,11 @@ def _term_marker(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def marked(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as struct ``row``, its ``text`` and the ``spans`` of personal data in it.
+    """The other columns of each row of ``docs`` as struct ``row``, its ``text`` and the ``spans`` of personal data in it.
 
     A span has kind (place in KINDS), start and end in code points, by kind and then start.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, spans array<struct<kind:int,start:long,end:long>>"
     out = rows.mapInArrow(_pattern_marker, schema)
     for terms in _in_passes(revealing_terms(docs)):
