@@ -17,6 +17,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
 
 
+def null_profile(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per column of ``before``: its nulls there and in ``after`` (null if ``after`` lacks the column)."""
+    def per_column(df: DataFrame, name: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias(name)) for c in df.columns])
+        return null_counts(df).select(F.explode(pairs).alias("p")).select("p.*")
+
+    return per_column(before, "nulls_before").join(per_column(after, "nulls_after"), "column_name", "left")
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row: the number of rows and the number of columns."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn(

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.impute import fill_constants, fill_day_night, fill_from, fill_group_mode, group_modes
-from crashlens.operators.profile import null_counts
+from crashlens.operators.profile import null_counts, null_profile
 from crashlens.schema import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -93,17 +93,23 @@ def run_clean_job(
     folder per value, so later filters on those columns skip whole folders.
     The rows are first rebalanced on those columns: each task writes few
     folders, and adaptive execution splits a value holding a large share of
-    the rows over several tasks instead of one. The null profile before and
-    after cleaning is returned with the written table.
+    the rows over several tasks instead of one. The null counts before and
+    after cleaning are stored beside the table, in ``<out_path>_null_profile``.
     """
-    before = null_counts(raw)
     clean = clean_accidents(raw)
     writer = clean.write.mode("overwrite")
     if partition_by:
         writer = clean.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(out_path)
     written = spark.read.schema(CLEAN_SCHEMA).parquet(out_path).select(*CLEAN_COLUMNS)
-    return {"table": written, "nulls_before": before, "nulls_after": null_counts(written)}
+    profile_path = f"{out_path.rstrip('/')}_null_profile"
+    null_profile(raw, written).coalesce(1).write.mode("overwrite").parquet(profile_path)
+    return {
+        "table": written,
+        "nulls_before": null_counts(raw),
+        "nulls_after": null_counts(written),
+        "null_profile": spark.read.parquet(profile_path),
+    }
 
 
 def clean_accidents_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +118,12 @@ def clean_accidents_query(spark: SparkSession, folder: str) -> DataFrame:
     return run_clean_job(spark, tables.accidents(spark, folder), out)["table"]
 
 
+def cleaning_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null values of every raw column before and after cleaning, as stored beside the clean table."""
+    out = new_run_dir(spark, "cleaning_null_profile") + "/clean"
+    return run_clean_job(spark, tables.accidents(spark, folder), out)["null_profile"]
+
+
 def state_mode_lookup_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-state fill values of city, time zone, zip code, airport code and street number."""
     return state_mode_lookup(tables.accidents(spark, folder))
