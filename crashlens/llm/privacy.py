@@ -81,7 +81,7 @@ def _near_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each value found by pattern, the terms around it: (value, term, surroundings)."""
     for batch in batches:
         rows = []
-        for text in batch.column(0).to_pylist():
+        for text in (t.as_py() for t in batch.column(0)):
             spans = pattern_spans(text or "")
             if not spans:
                 continue
@@ -143,7 +143,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 
 def _pattern_marker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = [[dict(zip(("kind", "start", "end"), s)) for s in pattern_spans(t or "")] for t in batch.column(1).to_pylist()]
+        spans = [[dict(zip(("kind", "start", "end"), s)) for s in pattern_spans(t.as_py() or "")] for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, _SPANS)], names=["row", "text", "spans"])
 
 
@@ -176,8 +176,15 @@ def marked(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, spans array<struct<kind:int,start:long,end:long>>"
-    out = rows.mapInArrow(_pattern_marker, schema)
-    for terms in _in_passes(revealing_terms(docs)):
+    passes = _in_passes(revealing_terms(docs))
+    first = next(passes, None)
+    if first is None:
+        out = rows.mapInArrow(_pattern_marker, schema)
+    else:
+        # Both steps in one worker: chained ones would hold two workers a core, and send each text twice.
+        mark_terms = _term_marker(first)
+        out = rows.mapInArrow(lambda batches: mark_terms(_pattern_marker(batches)), schema)
+    for terms in passes:
         out = out.mapInArrow(_term_marker(terms), schema)
     return out.withColumn("spans", F.sort_array("spans"))
 
