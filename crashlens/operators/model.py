@@ -38,9 +38,14 @@ def model_features(clean: DataFrame) -> DataFrame:
     """Model rows of the clean table: non-negative rounded duration, no missing value
     in any column; the label, numeric inputs (five as 32-bit floats), the 13 flags,
     calendar parts of the start time and the seven category columns, with the id."""
-    kept = clean.where(duration_hundredths("start_time", "end_time") >= 0).dropna(how="any")
+    return model_inputs(clean.where(duration_hundredths("start_time", "end_time") >= 0).dropna(how="any"))
+
+
+def model_inputs(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, id, label and inputs of every row, missing inputs included."""
     parts = calendar_parts("start_time")
-    return kept.select(
+    return clean.select(
+        *keep,
         "id",
         LABEL,
         "tmc",

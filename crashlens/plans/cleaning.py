@@ -56,25 +56,29 @@ def _inputs_for(columns: Sequence[str]) -> list[str]:
     return [c for c in CLEAN_COLUMNS if c in needed]
 
 
-def clean_accidents(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_accidents(
+    raw: DataFrame, columns: Sequence[str] | None = None, known: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The clean table, or the listed columns of it, as a lazy DataFrame.
 
-    One row per raw row, repeats kept, present values unchanged.
+    One row per raw row, repeats kept, present values unchanged. The per-state
+    values come from ``known``, by default ``raw`` itself. ``keep`` names
+    further columns of ``raw`` to carry along unchanged.
     """
     columns = list(columns) if columns is not None else list(CLEAN_COLUMNS)
     unknown = [c for c in columns if c not in CLEAN_COLUMNS]
     if unknown:
         raise ValueError(f"not a column of the clean table: {unknown}")
-    df = raw.select(*_inputs_for(columns))
+    df = raw.select(*keep, *_inputs_for(columns))
     df = fill_constants(df, CONSTANT_FILLS)
     by_state = [c for c in STATE_MODE_COLUMNS if c in columns]
     if by_state:
-        df = fill_group_mode(df, "state", by_state, lookup=state_mode_lookup(raw, by_state))
+        df = fill_group_mode(df, "state", by_state, lookup=state_mode_lookup(raw if known is None else known, by_state))
     if "nautical_twilight" in columns:
         df = fill_day_night(df, "nautical_twilight", "start_time", DAY_HOURS)
     if "weather_timestamp" in columns:
         df = fill_from(df, "weather_timestamp", "start_time")
-    return df.select(*columns)
+    return df.select(*keep, *columns)
 
 
 def clean_table(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from crashlens.sources import tables
 
 CELLS_PER_DEGREE = 16
 
+EARTH_RADIUS_MILES = 3958.8
+#: A follow-up accident starts at most so long after and so far from the one before.
+FOLLOW_HOURS, FOLLOW_MILES = 2, 2.0
+#: Edge of the cubes in which follow-ups are looked for.
+CUBE_MILES = 4.0
+
 
 def hotspots(accidents: DataFrame) -> DataFrame:
     """Accidents per grid cell and the cell's Getis-Ord Gi* score against all cells with accidents.
@@ -63,6 +71,47 @@ def rate_by_weather(accidents: DataFrame, readings: DataFrame) -> DataFrame:
         "accidents_per_100_hours", F.col("accidents_count") * F.lit(100.0) / F.col("station_hours"))
 
 
+def followed_accidents(accidents: DataFrame) -> DataFrame:
+    """Accidents that others preceded nearby: id, earlier_count and primary_id, the one closest before it in time.
+
+    Start points are placed in space, where two points near each other on the
+    globe are near each other on every axis, also at the poles and the date
+    line. Each start is sent to the few cubes and time slots that its
+    surroundings touch and meets the starts in them there. Rows with one id
+    are one accident; rows without a valid position are left out.
+    """
+    lat, lng = F.radians("start_lat"), F.radians("start_lng")
+    axes = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
+    valid = F.col("start_lat").between(-90, 90) & F.col("start_lng").between(-180, 180)
+    starts = accidents.where(valid).select(
+        "id", "start_time", *((F.lit(EARTH_RADIUS_MILES) * a).alias(n) for n, a in axes.items())).distinct()
+    slot = F.floor(epoch_seconds("start_time") / (FOLLOW_HOURS * 3600))
+
+    def cube(place):
+        return F.floor(place / CUBE_MILES)
+
+    earlier = starts.select(F.struct("*").alias("b"), slot.alias("slot"), *(cube(F.col(n)).alias(f"c{n}") for n in axes))
+    later = starts.select(F.struct("*").alias("a"), F.explode(F.array(slot - 1, slot)).alias("slot"))
+    for n in axes:
+        place = F.col(f"a.{n}")
+        later = later.select("*", F.explode(F.sequence(cube(place - FOLLOW_MILES), cube(place + FOLLOW_MILES))).alias(f"c{n}"))
+    # The straight line through the globe between points that lie the limit apart on it.
+    chord = 2 * EARTH_RADIUS_MILES * math.sin(FOLLOW_MILES / (2 * EARTH_RADIUS_MILES))
+    apart = sum(((F.col(f"a.{n}") - F.col(f"b.{n}")) * (F.col(f"a.{n}") - F.col(f"b.{n}")) for n in axes), F.lit(0.0))
+    gap = F.col("a.start_time") - F.col("b.start_time")
+    pairs = later.join(earlier, ["slot", *(f"c{n}" for n in axes)]).where(
+        (F.col("a.id") != F.col("b.id")) & (F.col("a.start_time") > F.col("b.start_time"))
+        & (gap <= F.make_dt_interval(hours=F.lit(FOLLOW_HOURS))) & (apart <= chord * chord))
+    nearest = pairs.groupBy(F.col("a.id").alias("id"), F.col("b.id").alias("earlier")).agg(F.min(gap).alias("gap"))
+    return nearest.groupBy("id").agg(
+        F.count(F.lit(1)).alias("earlier_count"), F.min(F.struct("gap", "earlier")).getField("earlier").alias("primary_id"))
+
+
+def secondary_accidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely follow-up crashes, within two hours and two miles of an earlier accident."""
+    return followed_accidents(tables.accidents(spark, folder))
+
+
 def accident_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of 1/16 degree where accidents cluster more than chance explains."""
     return hotspots(tables.accidents(spark, folder))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import model as m
 from crashlens.operators.joins import join_lookup
-from crashlens.sources.tables import stage
-from crashlens.plans.cleaning import clean_table
-from crashlens.schema import MODEL_CATEGORIES
+from crashlens.plans.cleaning import clean_accidents, clean_table
+from crashlens.schema import MODEL_CATEGORIES, MODEL_FLOAT_MEASURES
 from crashlens.session import new_run_dir
+from crashlens.sources.csv_text import good_rows, parse_csv_lines
+from crashlens.sources.tables import accidents, csv_lines, stage
 
 
 ROWS_PER_PARTITION, LEAST_PARTITIONS = 500_000, 16
@@ -168,3 +171,56 @@ def evaluate_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
     predicted = join_lookup(rows.select("source", "severity"), modes, on="source", how="left")
     return m.classification_scores(predicted)
+
+
+def save_forest(clean: DataFrame, path: str) -> PipelineModel:
+    """Fit the forest on all model rows of a stored clean table; save it with its category indexes to ``path``."""
+    model = m.fit_forest(spread(stage(m.model_features(clean), "model_rows")))
+    model.write().overwrite().save(path)
+    return model
+
+
+def score_accidents(new: DataFrame, known: DataFrame, model_path: str) -> DataFrame:
+    """Severity that a saved forest predicts for each row of ``new``: file_name, line_no, id, severity, prediction.
+
+    ``new`` holds raw accidents with the file and line they came from. Missing
+    values are filled as in cleaning, per-state ones from the ``known``
+    accidents. Rows that still lack an input get no prediction; category
+    values that the forest never met are scored like any other.
+    """
+    place = ["file_name", "line_no"]
+    rows = stage(m.model_inputs(clean_accidents(new, known=known, keep=place), keep=place), "new_accidents")
+    lacks = F.lit(False)
+    for c in [*m.FEATURE_COLUMNS, *MODEL_CATEGORIES]:
+        lacks = lacks | F.col(c).isNull()
+    for c in ["tmc", *MODEL_FLOAT_MEASURES]:
+        lacks = lacks | F.isnan(c)
+    scored = PipelineModel.load(model_path).transform(rows.where(~lacks))
+    found = [*place, "id", m.LABEL]
+    return scored.select(*found, F.col("prediction").cast("int").alias("prediction")).unionByName(
+        rows.where(lacks).select(*found, F.lit(None).cast("int").alias("prediction")))
+
+
+def score_new_accidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the accident table, save the forest, and score the accidents of the CSV extracts with the saved copy."""
+    path = new_run_dir(spark, "score_new_accidents") + "/model"
+    save_forest(stage(clean_table(spark, folder), "clean"), path)
+    new = good_rows(parse_csv_lines(csv_lines(spark, folder)), keep=["file_name", "line_no"])
+    return score_accidents(new, accidents(spark, folder), path)
+
+
+#: First year that is scored; the years before are learned from.
+RISK_YEAR = 2019
+MOST_SEVERE = 4
+
+
+def severe_accident_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of being most severe, from 0 to 1, of each accident since 2019, by a forest that learned from earlier years."""
+    rows = stage(m.model_features(stage(clean_table(spark, folder), "clean")), "model_rows")
+    path = new_run_dir(spark, "severe_accident_risk") + "/model"
+    model = m.fit_forest(spread(rows.where(F.col("year") < RISK_YEAR)))
+    model.write().overwrite().save(path)
+    scored = model.transform(rows.where(F.col("year") >= RISK_YEAR))
+    # A forest that never met the level has no place for it.
+    risk = F.coalesce(F.get(vector_to_array("probability"), F.lit(MOST_SEVERE)), F.lit(0.0))
+    return scored.select("id", m.LABEL, risk.alias("severe_risk"))

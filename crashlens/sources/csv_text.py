@@ -13,6 +13,8 @@ and repeated header lines are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,9 +152,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return parse_with_layout(attach_headers(lines))
 
 
-def good_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the good lines of a parsed table."""
-    return parsed.where(~F.col("skip") & F.col("reason").isNull()).select(*OUTPUT_COLUMNS)
+def good_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows of the good lines of a parsed table, after its ``keep`` columns."""
+    return parsed.where(~F.col("skip") & F.col("reason").isNull()).select(*keep, *(c for c in OUTPUT_COLUMNS if c not in keep))
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from crashlens.plans.sql import expected_sql
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query", [places.accident_hotspots, places.accident_rate_by_weather])
+@pytest.mark.parametrize("query", [places.accident_hotspots, places.accident_rate_by_weather, places.secondary_accidents])
 def test_matches_sql(spark, query, data):
     assert_same_rows(query(spark, folder(data)), folder(data), expected_sql(query.__name__))
 
