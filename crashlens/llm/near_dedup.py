@@ -6,12 +6,14 @@ steps after its shingles, so two permutations give every coordinate. Documents
 that agree on all coordinates of a band share a bucket.
 
 Copies with equal shingle sets are folded into their first document before
-banding. Inside a bucket, members are not compared all with all: each is
-compared with two leaders, the member that shares most buckets with others
-(the version closest to the common original) and one picked by a hash, which
-differs from bucket to bucket. Work therefore grows with the number of members, also where
-thousands of variants of one text meet. Every link is confirmed on the full
-shingle sets.
+banding. Inside a bucket, each member is first compared with two leaders, the
+member that shares most buckets with others (the version closest to the common
+original) and one picked by a hash, which differs from bucket to bucket. This
+joins thousands of variants of one text with work that grows with their number.
+Buckets whose members are then still in different groups can hide links
+between two members that are unlike both leaders. These are found exactly, by
+the rarest shingles that documents of different groups have in common. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -101,11 +103,15 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), lists], names=["doc_id", "shingles"])
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a < b) of documents to compare: each bucket's members with its two leaders."""
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """Every document of each bucket that holds more than one, with the bucket's ``size``."""
     rows = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(rows.join(shared, "bucket"), "bucket_members")
+    return stage(rows.join(shared, "bucket"), "bucket_members")
+
+
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a < b) of documents to compare first: each bucket's members with its two leaders."""
     ties = members.groupBy("doc_id").agg(F.sum("size").alias("ties"))
     leaders = members.join(ties, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("ties", "doc_id", "n_shingles")).alias("central"),
@@ -118,16 +124,73 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def unsettled_documents(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents (doc_id, root) that share a bucket of three or more with a document of another group."""
+    placed = members.where("size > 2").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return placed.join(mixed, "bucket", "left_semi").select("doc_id", "root").distinct()
+
+
+def pairs_across_groups(sets: DataFrame) -> DataFrame:
+    """Pairs (a < b) of documents with different ``root`` that can be similar enough; none that is, is left out.
+
+    Shingles are put in one order for all documents: first those that only one
+    group has, then the others from rare to common. Similar sets have so many
+    shingles in common that the first of these comes early in both: the number
+    of shingles from it on (``rest``) is at least the overlap they need. For
+    the smaller set of a pair that is a larger share of its own size.
+    """
+    rows = sets.select("doc_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("root").alias("least"), F.max("root").alias("most")) \
+        .where("least != most").select("shingle", "holders")
+    ordered = rows.join(common, "shingle").groupBy("doc_id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    ordered = ordered.where(100 * F.size("common") >= SIMILARITY * F.col("n"))
+    keys = ordered.select("doc_id", "root", "n", F.size("common").alias("m"), F.posexplode("common").alias("place", "key")) \
+        .select("root", "key.shingle", F.struct("doc_id", "n", (F.col("m") - F.col("place")).alias("rest")).alias("of"))
+    keys = stage(keys.where(100 * F.col("of.rest") >= SIMILARITY * F.col("of.n")), "rare_shingles")
+    # The later a shingle comes in the larger set, the fewer sizes the smaller one can have. Documents meet by these sizes,
+    # in steps of 3 %, and in one row for each group, so that documents of one group never meet.
+    step = lambda size: F.floor(32 * F.log(size))
+    n, rest = F.col("of.n"), F.col("of.rest")
+    largest = F.least(n, ((100 + SIMILARITY) * rest - SIMILARITY * n) / SIMILARITY)
+    smaller = keys.where((100 + SIMILARITY) * rest >= 2 * SIMILARITY * n) \
+        .groupBy("shingle", step(n).alias("step"), F.col("root").alias("root_x")).agg(F.collect_list("of").alias("x"))
+    larger = keys.withColumn("step", F.explode(F.sequence(step(SIMILARITY * n / 100), step(largest)))) \
+        .groupBy("shingle", "step", F.col("root").alias("root_y")).agg(F.collect_list("of").alias("y"))
+    met = smaller.join(larger, ["shingle", "step"]).where("root_x != root_y").select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
+    overlap = F.least("x.rest", "y.rest")
+    return met.where((F.col("x.n") <= F.col("y.n")) & ((100 + SIMILARITY) * overlap >= SIMILARITY * (F.col("x.n") + F.col("y.n")))) \
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents in ``ids``."""
+    return stage(join_lookup(docs, ids, on="doc_id", how="inner").select("doc_id", "text").mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle_sets")
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = stage(pairs, "near_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stage(join_lookup(docs, ids, on="doc_id", how="inner").mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle_sets")
     sides = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return sides.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both")) \
+    links = sides.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both")) \
         .where(100 * F.col("common") >= SIMILARITY * (F.col("both") - F.col("common"))).select("a", "b")
+    return stage(links, "near_links")
+
+
+def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The smallest doc_id (root) of the group of each document (node) that is linked to others."""
+    members = bucket_members(sketches)
+    pairs = stage(leader_pairs(members), "near_pairs")
+    links = confirmed_links(full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), pairs)
+    roots = connected_components(links, "a", "b")
+    unsettled = stage(unsettled_documents(members, roots), "unsettled")
+    if unsettled.isEmpty():
+        return roots
+    sets = full_sets(docs, unsettled.select("doc_id"))
+    more = confirmed_links(sets, stage(pairs_across_groups(sets.join(unsettled, "doc_id")), "near_pairs"))
+    return roots if more.isEmpty() else connected_components(links.union(more), "a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -148,8 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copies = stage(copies, "copies")
     firsts = sketches.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = confirmed_links(docs, candidate_pairs(firsts))
-    roots = connected_components(links, "a", "b").select(F.col("node").alias("first_id"), "root")
+    roots = similar_groups(docs, firsts).withColumnRenamed("node", "first_id")
     moved = copies.join(roots, "first_id", "left").where("copies > 1 or root is not null").select(
         "n_shingles", "mark_a", "mark_b", F.coalesce("root", "first_id").alias("root"))
     found = join_lookup(sketches.drop("buckets"), moved, on=["n_shingles", "mark_a", "mark_b"], how="left")

@@ -44,24 +44,45 @@ def docs(spark, texts):
     return spark.createDataFrame([(n, t, "x", "y") for n, t in enumerate(texts)], SCHEMA).repartition(3)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def _groups(texts: list[str | None]) -> tuple[list[set], list[int]]:
+    """Each text's shingles, and the first text of its group, by comparing all pairs."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
     root = list(range(len(sets)))
     for _ in sets:
+        before = list(root)
         for a in range(len(sets)):
             for b in range(a):
                 common = len(sets[a] & sets[b])
                 if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
                     root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    return sets, root
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    sets, root = _groups(texts)
     got = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert [(got[n].n_shingles, got[n].component_id, got[n].kept) for n in range(len(sets))] == \
         [(len(s), root[n], root[n] == n) for n, s in enumerate(sets)]
     assert len(set(root)) < len(root)
 
 
+def test_near_duplicates_among_texts_with_the_same_boilerplate(spark):
+    """All texts share most of their words, but only two at a time are similar enough."""
+    own = lambda n, words: [f"{n}x{k}" for k in range(words)]
+    boilerplate = own("all", 254)
+    texts = [" ".join(boilerplate + own(f"pair{n // 2}", 5) + own(f"text{n}", 41)) for n in range(120)]
+    _, root = _groups(texts)
+    assert root == [n - n % 2 for n in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert [got[n] for n in range(120)] == root
+
+
 @pytest.mark.parametrize("largest_anchor", [1, 20_000])
 def test_repeats_match_a_window_scan(docs, texts, monkeypatch, largest_anchor):
     monkeypatch.setattr(repeats, "LARGEST_ANCHOR", largest_anchor)
