@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -77,23 +78,33 @@ def term_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, before, span_hashes(data, starts, ends, lower=True)
 
 
+def value_key(kind: int, value: str) -> int:
+    """A 64-bit key of a whole value: equal for all spellings of a card or phone number, and for upper and lower case."""
+    same = "".join(_DIGIT.findall(value)) if KINDS[kind] in ("card", "phone") else value.lower()
+    return int.from_bytes(blake2b(f"{kind}:{same}".encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _near_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each value found by pattern, the terms around it: (value, term, surroundings)."""
+    """For each value found by pattern, a row without a term for itself, and the terms around it: (value, term, surroundings)."""
     for batch in batches:
-        rows = []
+        values, near, surroundings = [], [], []
         for text in (t.as_py() for t in batch.column(0)):
             spans = pattern_spans(text or "")
             if not spans:
                 continue
             data, offsets = text_bytes(pa.array([text]))
-            starts, _, _, terms = term_spans(data, offsets)
-            around = mix(np.roll(terms, 1) + np.uint64(3) * np.roll(terms, -1))
-            for _, start, _ in spans:
-                at = int(np.searchsorted(starts, len(text[:start].encode()), side="right")) - 1
-                near = slice(max(at - NEAR, 0), at + NEAR + 1)
-                rows.append((np.full(len(terms[near]), terms[at]), terms[near], around[near]))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*rows)], names=["value", "term", "surroundings"])
+            starts, ends, _, terms = term_spans(data, offsets)
+            around = mix(np.roll(terms, 1) + np.uint64(3) * np.roll(terms, -1)).view(np.int64)
+            terms = terms.view(np.int64)
+            for kind, start, end in spans:
+                first = int(np.searchsorted(ends, len(text[:start].encode()), side="right"))
+                after = int(np.searchsorted(starts, len(text[:end].encode()), side="left"))
+                places = np.r_[max(first - NEAR, 0): first, after: min(after + NEAR, len(terms))].astype(np.int64)
+                values += [value_key(kind, text[start:end])] * (len(places) + 1)
+                near += [None, *terms[places].tolist()]
+                surroundings += [0, *around[places].tolist()]
+        if values:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (values, near, surroundings)], names=["value", "term", "surroundings"])
 
 
 def _term_counter(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -127,10 +138,9 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     near = texts.mapInArrow(_near_values, "value long, term long, surroundings long")
     pairs = near.groupBy("value", "term", "surroundings").count().groupBy("value", "term").agg(
         F.sum("count").alias("together"), F.count("*").alias("surroundings"))
-    # A value counts as a term near itself, which gives its own count.
-    pairs = stage(pairs.where((F.col("surroundings") >= SURROUNDINGS) | (F.col("value") == F.col("term"))), "terms_near_values")
-    values = pairs.where("value = term").select("value", F.col("together").alias("n_value"))
-    others = pairs.where("value != term").join(values, "value")
+    pairs = stage(pairs.where((F.col("surroundings") >= SURROUNDINGS) | F.col("term").isNull()), "terms_near_values")
+    values = pairs.where("term is null").select("value", F.col("together").alias("n_value"))
+    others = pairs.where("term is not null").join(values, "value")
     marked = None
     for terms in _in_passes(others.select("term").distinct()):
         counts = texts.mapInArrow(_term_counter(terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))

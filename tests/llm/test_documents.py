@@ -170,6 +170,15 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[301] is None and clean[6] == far[0][1]
 
 
+def test_terms_reveal_one_phone_among_many_after_the_same_word(spark):
+    # The name and the numbers are invented.
+    texts = [f"a{n} b{n} Quillon c{n} phone +1 (838) 555-0000 d{n}" for n in range(6)] + ["Today Quillon was away"]
+    texts += [f"e{n} phone +1 (838) 555-{n:04} f{n}" for n in range(1, 144)] + [f"plain text{n}" for n in range(150)]
+    got = {r.doc_id: r.spans for r in privacy.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[6] == "term:6:13"
+    assert privacy.value_key(3, "+1 (838) 555-0000") == privacy.value_key(3, "+1 838 5550000") != privacy.value_key(3, "+1 838 5550001")
+
+
 def test_empty_tables(spark, docs):
     empty, benchmark = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     for result in (near_dedup.near_duplicates(empty), repeats.without_repeats(empty), privacy.personal_data(empty), privacy.sanitized(empty),
