@@ -18,15 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import blocks, mix, span_hashes, text_bytes, word_spans
+from crashlens.llm.words import blocks, span_hashes, text_bytes, word_spans
+from crashlens.operators.joins import join_lookup
 from crashlens.sources.tables import stage, table_path
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 TERM = KINDS.index("term")
 #: Least share of a value's information that a marked term gives.
 DISCLOSURE = 0.9
-#: A term must stand near the value in so many different surroundings, which copies of one text do not have.
-SURROUNDINGS = 5
+#: Texts with the term but away from the value that are assumed besides those counted, so that few sightings prove less.
+UNSEEN = 1
 #: Words on either side of a value that are looked at.
 NEAR = 10
 #: Terms looked up in one pass over the texts.
@@ -85,37 +86,40 @@ def value_key(kind: int, value: str) -> int:
 
 
 def _near_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each value found by pattern, a row without a term for itself, and the terms around it: (value, term, surroundings)."""
+    """For each value found by pattern, a row without a term for itself, and the terms around it: (value, term, content)."""
     for batch in batches:
-        values, near, surroundings = [], [], []
-        for text in (t.as_py() for t in batch.column(0)):
-            spans = pattern_spans(text or "")
+        rows = set()
+        for text, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            spans = pattern_spans(text)
             if not spans:
                 continue
             data, offsets = text_bytes(pa.array([text]))
             starts, ends, _, terms = term_spans(data, offsets)
-            around = mix(np.roll(terms, 1) + np.uint64(3) * np.roll(terms, -1)).view(np.int64)
             terms = terms.view(np.int64)
             for kind, start, end in spans:
                 first = int(np.searchsorted(ends, len(text[:start].encode()), side="right"))
                 after = int(np.searchsorted(starts, len(text[:end].encode()), side="left"))
-                places = np.r_[max(first - NEAR, 0): first, after: min(after + NEAR, len(terms))].astype(np.int64)
-                values += [value_key(kind, text[start:end])] * (len(places) + 1)
-                near += [None, *terms[places].tolist()]
-                surroundings += [0, *around[places].tolist()]
-        if values:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (values, near, surroundings)], names=["value", "term", "surroundings"])
+                near = [None, *terms[max(first - NEAR, 0): first].tolist(), *terms[after: after + NEAR].tolist()]
+                value = value_key(kind, text[start:end])
+                rows.update((value, term, content) for term in near)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["value", "term", "content"])
 
 
 def _term_counter(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the texts with each term; each of several copies counts as its share of one text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms), np.int64)
+        total = np.zeros(len(terms))
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
+            share = 1 / batch.column(1).to_numpy()
             for a, b in blocks(offsets):
-                found = term_spans(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])[3]
+                _, _, before, found = term_spans(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
                 place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-                total += np.bincount(place[terms[place] == found], minlength=len(terms))
+                hit = terms[place] == found
+                row = np.repeat(np.arange(a, b), np.diff(before))
+                row, place = np.divmod(np.unique(row[hit] * len(terms) + place[hit]), len(terms))
+                np.add.at(total, place, share[row])
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(total)], names=["term", "n"])
     return count
 
@@ -131,22 +135,23 @@ def _in_passes(terms: DataFrame) -> Iterator[np.ndarray]:
 def revealing_terms(docs: DataFrame) -> DataFrame:
     """The terms (hashes, column ``term``) whose disclosure of some protected value reaches the threshold.
 
-    Counts cover all texts. A value's probability is its share of the documents, a
-    term's relation to it the share of the term's occurrences near it.
+    Counts cover all texts, and copies of one text count once. A value's probability is its share of the
+    texts, a term's relation to it the share of the texts with the term in which it stands near the value.
     """
-    texts = docs.select("text")
-    near = texts.mapInArrow(_near_values, "value long, term long, surroundings long")
-    pairs = near.groupBy("value", "term", "surroundings").count().groupBy("value", "term").agg(
-        F.sum("count").alias("together"), F.count("*").alias("surroundings"))
-    pairs = stage(pairs.where((F.col("surroundings") >= SURROUNDINGS) | F.col("term").isNull()), "terms_near_values")
+    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("content"))
+    contents = stage(texts.groupBy("content").agg(F.count("*").alias("copies")), "contents")
+    near = texts.mapInArrow(_near_values, "value long, term long, content long").distinct()
+    pairs = stage(near.groupBy("value", "term").agg(F.count("*").alias("together")), "terms_near_values")
     values = pairs.where("term is null").select("value", F.col("together").alias("n_value"))
-    others = pairs.where("term is not null").join(values, "value")
+    information = F.log(F.lit(contents.count()) / F.col("n_value"))
+    disclosure = lambda n_term: 1 + F.log(F.col("together") / (n_term + UNSEEN)) / information
+    # A term occurs at least where it stands near the value, so the others can not reach the threshold.
+    others = stage(pairs.where("term is not null").join(values, "value").where((information > 0) & (disclosure(F.col("together")) >= DISCLOSURE)), "possible_terms")
+    counted = join_lookup(texts, contents.where("copies > 1"), on="content").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
     marked = None
     for terms in _in_passes(others.select("term").distinct()):
-        counts = texts.mapInArrow(_term_counter(terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
-        information = F.log(F.lit(docs.count()) / F.col("n_value"))
-        disclosure = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("n_term"))) / information
-        found = others.join(counts, "term").where((information > 0) & (disclosure >= DISCLOSURE)).select("term")
+        counts = counted.mapInArrow(_term_counter(terms), "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n_term"))
+        found = others.join(counts, "term").where(disclosure(F.col("n_term")) >= DISCLOSURE).select("term")
         marked = found if marked is None else marked.unionByName(found)
     return stage((others.select("term").limit(0) if marked is None else marked).distinct(), "revealing_terms")
 
