@@ -19,8 +19,8 @@ BLOCK_BYTES = 2_000_000
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"): ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"): ord("Z") + 1] += 32
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,10 +57,10 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         start = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each run of characters other than ASCII white space, and
-    the number of words before each row (n+1 counts). Words never cross rows."""
-    inside = ~WHITE_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each run of characters other than those marked in ``between``
+    (ASCII white space), and the number of words before each row (n+1 counts). Words never cross rows."""
+    inside = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     cuts = offsets[:-1][(offsets[:-1] < len(data)) & (offsets[:-1] < offsets[1:])]
@@ -81,7 +81,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
-    codes = _BYTE_CODE[_LOWER[data] if lower else data]
+    codes = _BYTE_CODE[LOWER[data] if lower else data]
     place = np.arange(len(data), dtype=np.int64)
     place -= np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else \
         np.repeat(np.append(0, starts), np.diff(np.concatenate(([0], starts, [len(data)]))))
