@@ -41,14 +41,18 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "accident_csv_lines")
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and
     read it back, cutting its lineage.
 
     For large intermediate tables: Parquet is columnar and compressed, later
     passes read only the columns they use, and the copy survives lost
-    executors.
+    executors. Readers hold thousands of rows at once; for large rows,
+    ``rows_at_once`` is the most that they hold.
     """
     path = new_run_dir(df.sparkSession, f"stage/{label}")
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
