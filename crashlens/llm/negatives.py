@@ -62,7 +62,7 @@ def length_buckets(rows: DataFrame) -> DataFrame:
     # Lengths of all doubles there are fill fewer than 30,000 buckets.
     parts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET).alias("parts"))
     dealt = rows.join(F.broadcast(parts), "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    return stage(dealt.select("id", "label", "vector", "length", "bucket", "part").groupBy("bucket", "part").applyInArrow(_sorted_bucket, _BUCKETS), "length_buckets")
+    return stage(dealt.select("id", "label", "vector", "length", "bucket", "part").groupBy("bucket", "part").applyInArrow(_sorted_bucket, _BUCKETS), "length_buckets", 20)
 
 
 class _Bucket:

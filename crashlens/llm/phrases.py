@@ -6,7 +6,7 @@ place of the same piece, counts the longer phrases that result, and keeps the
 occurrences of the frequent ones (a semi-join) for the next round: a phrase of three
 words is two frequent phrases of two words that overlap in one.
 
-The relation lies in blocks, each with all occurrences from about a million words of
+The relation lies in blocks, each with all occurrences from about a hundred thousand words of
 one language. A block sends each of its phrases once, with its count, to the
 share of all phrases that its hash belongs to, and gets back which are
 frequent. So a word that makes up a third of the corpus costs one entry per block.
@@ -33,8 +33,8 @@ LONGEST, LEAST_COUNT = 5, 100
 #: Phrases returned for each language.
 PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
-#: Words of a block, and entries counted in one task.
-BLOCK_WORDS, SHARE_ENTRIES = 1_000_000, 2_000_000
+#: Words of a block, blocks that a task holds at once, and entries counted in one task.
+BLOCK_WORDS, BLOCKS_AT_ONCE, SHARE_ENTRIES = 100_000, 20, 700_000
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -102,7 +102,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word occurrences of (lang, text) rows in blocks: ``codes`` number the words in order, 0 parts pieces."""
     gathered: dict[str, _Block] = {}
     number = TaskContext.get().partitionId() << 32
-    for batch in batches:
+    for batch in (batch.slice(a, 1000) for batch in batches for a in range(0, len(batch), 1000)):
         langs = batch.column(0)
         for lang in langs.unique().to_pylist():
             block = gathered.setdefault(lang, _Block(lang))
@@ -159,47 +159,44 @@ def _counter(words: int, shares: int) -> Callable[[Iterator[pa.RecordBatch]], It
 
 
 def _frequent(least_count: int) -> Callable[[pa.Table], pa.Table]:
-    """Tells each block its frequent phrases; only the first block of each phrase gets the total, the others 0."""
+    """Tells each block its frequent phrases; only one block of each phrase also gets its total (``told``)."""
     def frequent(entries: pa.Table) -> pa.Table:
-        entries = entries.combine_chunks()
         flat = lambda name: pa.concat_arrays([c.flatten() for c in entries[name].chunks]).to_numpy()
         phrases, counts = flat("phrases"), flat("counts")
         block = np.repeat(np.arange(len(entries), dtype=np.int32), pc.list_value_length(entries["phrases"]).to_numpy())
         order = np.argsort(phrases, kind="stable")
         first = np.flatnonzero(np.append(True, phrases[order[1:]] != phrases[order[:-1]]))
         sums = np.add.reduceat(counts[order].astype(np.int64), first)
-        totals = np.zeros(len(order), np.int64)
-        totals[order[first]] = sums
         kept = np.zeros(len(order), bool)
         kept[order] = np.repeat(sums >= least_count, np.diff(np.append(first, len(order))))
-        sizes = np.bincount(block[kept], minlength=len(entries))
-        full = np.flatnonzero(sizes)
-        bounds = np.append(0, np.cumsum(sizes[full]))
-        return pa.table({"block": entries["block"].take(pa.array(full)), "phrases": _lists(pa.array(phrases[kept]), bounds),
-                         "totals": _lists(pa.array(totals[kept]), bounds)})
+        totals = np.zeros(len(order), np.int64)
+        totals[order[first]] = sums
+        told = kept & (totals > 0)
+        bounds = lambda chosen: np.append(0, np.cumsum(np.bincount(block[chosen], minlength=len(entries))))
+        lists = pa.table({"block": entries["block"], "phrases": _lists(pa.array(phrases[kept]), bounds(kept)),
+                          "told": _lists(pa.array(phrases[told]), bounds(told)), "totals": _lists(pa.array(totals[told]), bounds(told))})
+        return lists.filter(pc.greater(pc.list_value_length(lists["phrases"]), 0))
     return frequent
 
 
-def _keeper(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each block's occurrences of frequent phrases, and the phrases (``found``) whose totals it got."""
+def _keeper(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A block's occurrences of frequent phrases, and the phrases (``found``) whose totals it was told."""
     kind = pa.struct([("phrase", pa.int64()), ("a", pa.int64()), ("left", pa.int64()), ("right", pa.int64()), ("word", pa.string())])
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            codes, phrases, left, right, counts = _phrases_of(row, words)
-            frequent, totals = (row["frequent"].values.field(n).flatten().to_numpy() for n in (0, 1))
-            order = np.argsort(frequent)
-            frequent, totals = frequent[order], totals[order]
-            own = phrases.view(np.int64)
-            place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-            kept = frequent[place] == own
-            number = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)
-            told = np.flatnonzero(kept & (totals[place] > 0))
-            texts = row["words"].values.take(pa.array(told)) if words == 1 else pa.nulls(len(told), pa.string())
-            found = pa.StructArray.from_arrays(
-                [pa.array(own[told]), pa.array(totals[place[told]]), *(pa.array(side.view(np.int64)[told]) for side in (left, right)), texts], fields=list(kind))
-            yield _batch(block=pa.array([row["block"].as_py()]), lang=pa.array([row["lang"].as_py()]), occurrences=pa.array([int(counts[kept].sum())]),
-                         codes=_one_list(number[codes], pa.int32()), phrases=_one_list(own[kept], pa.int64()), found=_lists(found, np.array([0, len(found)])))
+    def keep(relation: pa.Table, frequent: pa.Table) -> pa.Table:
+        row = {name: relation[name][0] for name in relation.column_names}
+        codes, phrases, left, right, counts = _phrases_of(row, words)
+        flat = lambda name: np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in frequent[name].chunks if len(c))])
+        own = phrases.view(np.int64)
+        kept = np.isin(own, flat("phrases"))
+        number = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)
+        told, totals = flat("told"), flat("totals")
+        order = np.argsort(own)
+        at = order[np.searchsorted(own, told, sorter=order)]
+        texts = row["words"].values.take(pa.array(at)) if words == 1 else pa.nulls(len(at), pa.string())
+        found = pa.StructArray.from_arrays([pa.array(told), pa.array(totals), *(pa.array(side.view(np.int64)[at]) for side in (left, right)), texts], fields=list(kind))
+        return pa.table({"block": [row["block"].as_py()], "lang": [row["lang"].as_py()], "occurrences": [int(counts[kept].sum())],
+                         "codes": _one_list(number[codes], pa.int32()), "phrases": _one_list(own[kept], pa.int64()), "found": _lists(found, np.array([0, len(found)]))})
     return keep
 
 
@@ -207,9 +204,9 @@ def kept_occurrences(relation: DataFrame, words: int, least_count: int) -> DataF
     """The occurrences of all phrases of ``words`` words that occur ``least_count`` times or more in their language."""
     entries = relation.agg(F.sum("occurrences")).first()[0] or 0
     counts = relation.mapInArrow(_counter(words, 1 + entries // SHARE_ENTRIES), "share int, block long, phrases array<long>, counts array<int>")
-    frequent = counts.groupBy("share").applyInArrow(_frequent(least_count), "block long, phrases array<long>, totals array<long>")
-    told = frequent.groupBy("block").agg(F.collect_list(F.struct("phrases", "totals")).alias("frequent"))
-    return stage(relation.join(told, "block").mapInArrow(_keeper(words), _KEPT), "phrase_occurrences")
+    frequent = counts.groupBy("share").applyInArrow(_frequent(least_count), "block long, phrases array<long>, told array<long>, totals array<long>")
+    kept = relation.drop("found").groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_keeper(words), _KEPT)
+    return stage(kept, "phrase_occurrences", BLOCKS_AT_ONCE)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT) -> tuple[list[DataFrame], DataFrame]:
@@ -219,7 +216,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     last and first word, and the occurrences of its first 1, 2, ... words (heads) and last ones (tails).
     """
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = stage(rows.mapInArrow(_occurrences, _BLOCKS), "word_occurrences")
+    relation = stage(rows.mapInArrow(_occurrences, _BLOCKS), "word_occurrences", BLOCKS_AT_ONCE)
     totals = relation.groupBy("lang").agg(F.sum("occurrences").alias("n"))
     levels: list[DataFrame] = []
     for words in range(1, longest + 1):

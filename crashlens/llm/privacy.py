@@ -4,13 +4,14 @@ E-mail and IP addresses, card and phone numbers are found by pattern. The corpus
 which other terms reveal such a value: a term's disclosure is the
 information that it gives about the value, as a share of all information in it.
 A name that hardly occurs away from one address discloses almost everything, a common word
-nothing. Terms above the threshold are marked wherever they occur.
+nothing. Terms above the threshold are marked wherever they occur. However large the corpus
+is, a term must also have been seen near the value often enough to tell it from chance.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -28,10 +29,11 @@ TERM = KINDS.index("term")
 DISCLOSURE = 0.9
 #: Texts with the term but away from the value that are assumed besides those counted, so that few sightings prove less.
 UNSEEN = 1
+#: Least share of a term's texts in which it stands near the value, with two more texts assumed in which it does not.
+#: Three texts out of three suffice, two do not.
+LEAST_SHARE, DOUBT = 0.55, 2
 #: Words on either side of a value that are looked at.
 NEAR = 10
-#: Terms looked up in one pass over the texts.
-TERMS_PER_PASS = 2_000_000
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -106,30 +108,25 @@ def _near_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["value", "term", "content"])
 
 
-def _term_counter(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the texts with each term; each of several copies counts as its share of one text."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms))
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            share = 1 / batch.column(1).to_numpy()
-            for a, b in blocks(offsets):
-                _, _, before, found = term_spans(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
-                place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-                hit = terms[place] == found
-                row = np.repeat(np.arange(a, b), np.diff(before))
-                row, place = np.divmod(np.unique(row[hit] * len(terms) + place[hit]), len(terms))
-                np.add.at(total, place, share[row])
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(total)], names=["term", "n"])
-    return count
-
-
-def _in_passes(terms: DataFrame) -> Iterator[np.ndarray]:
-    """The distinct ``term`` hashes in sorted arrays of about TERMS_PER_PASS."""
-    passes = -(-terms.count() // TERMS_PER_PASS)
-    for n in range(passes):
-        part = terms.where(F.pmod("term", F.lit(passes)) == n).toPandas()["term"].to_numpy(np.int64)
-        yield np.sort(part.view(np.uint64))
+def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each (text, key) row."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(0))
+        for a, b in blocks(offsets):
+            _, _, before, terms = term_spans(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
+            row = np.repeat(np.arange(b - a), np.diff(before))
+            order = np.lexsort((terms, row))
+            row, terms = row[order], terms[order]
+            first = np.append(True, (row[1:] != row[:-1]) | (terms[1:] != terms[:-1]))[: len(row)]
+            bounds = np.append(0, np.cumsum(np.bincount(row[first], minlength=b - a)))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(terms[first].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(1).slice(a, b - a), lists], names=["key", "terms"])
+
+
+def _texts_with(terms: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """(key, term) for every term in ``terms`` and every row of ``texts`` that holds it."""
+    found = texts.select("text", F.col(key).alias("key")).mapInArrow(_distinct_terms, "key long, terms array<long>")
+    return join_lookup(found.select("key", F.explode("terms").alias("term")), terms, on="term", how="inner")
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -145,43 +142,39 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     values = pairs.where("term is null").select("value", F.col("together").alias("n_value"))
     information = F.log(F.lit(contents.count()) / F.col("n_value"))
     disclosure = lambda n_term: 1 + F.log(F.col("together") / (n_term + UNSEEN)) / information
-    # A term occurs at least where it stands near the value, so the others can not reach the threshold.
-    others = stage(pairs.where("term is not null").join(values, "value").where((information > 0) & (disclosure(F.col("together")) >= DISCLOSURE)), "possible_terms")
+    proven = lambda n_term: F.col("together") / (n_term + DOUBT) >= LEAST_SHARE
+    # A term occurs at least where it stands near the value, so the others can not reach the thresholds.
+    possible = (information > 0) & proven(F.col("together")) & (disclosure(F.col("together")) >= DISCLOSURE)
+    others = stage(pairs.where("term is not null").join(values, "value").where(possible), "possible_terms")
+    # Each of several copies counts as its share of one text.
     counted = join_lookup(texts, contents.where("copies > 1"), on="content").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
-    marked = None
-    for terms in _in_passes(others.select("term").distinct()):
-        counts = counted.mapInArrow(_term_counter(terms), "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n_term"))
-        found = others.join(counts, "term").where(disclosure(F.col("n_term")) >= DISCLOSURE).select("term")
-        marked = found if marked is None else marked.unionByName(found)
-    return stage((others.select("term").limit(0) if marked is None else marked).distinct(), "revealing_terms")
+    counts = _texts_with(others.select("term").distinct(), counted, "copies").groupBy("term").agg(F.round(F.sum(1 / F.col("key"))).alias("n_term"))
+    found = others.join(counts, "term").where(proven(F.col("n_term")) & (disclosure(F.col("n_term")) >= DISCLOSURE))
+    return stage(found.select("term").distinct(), "revealing_terms")
 
 
-def _pattern_marker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = [[dict(zip(("kind", "start", "end"), s)) for s in pattern_spans(t.as_py() or "")] for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, _SPANS)], names=["row", "text", "spans"])
+_SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-_SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
+def _term_places(text: str, terms: list[int]) -> Iterator[tuple[int, int]]:
+    """Start and end, in code points, of the words of a text that are among ``terms``."""
+    data, offsets = text_bytes(pa.array([text]))
+    starts, ends, _, found = term_spans(data, offsets)
+    for word in np.flatnonzero(np.isin(found.view(np.int64), terms)):
+        start = len(bytes(data[: starts[word]]).decode())
+        yield start, start + len(bytes(data[starts[word]: ends[word]]).decode())
 
 
-def _term_marker(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column(2).to_pylist()
-            data, offsets = text_bytes(batch.column(1))
-            for a, b in blocks(offsets):
-                part, own = data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]
-                starts, ends, before, found = term_spans(part, own)
-                place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-                for word in np.flatnonzero(terms[place] == found):
-                    row = int(np.searchsorted(before, word, side="right")) - 1
-                    start = len(bytes(part[own[row]: starts[word]]).decode())
-                    end = start + len(bytes(part[starts[word]: ends[word]]).decode())
-                    if all(end <= s["start"] or start >= s["end"] for s in spans[a + row]):
-                        spans[a + row].append({"kind": TERM, "start": start, "end": end})
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, _SPANS)], names=["row", "text", "spans"])
-    return mark
+def _marker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        marked = []
+        for text, terms in zip(batch.column(1), batch.column(2).to_pylist()):
+            text = text.as_py() or ""
+            spans = pattern_spans(text)
+            if terms:
+                spans += [(TERM, a, b) for a, b in _term_places(text, terms) if all(b <= start or a >= end for _, start, end in spans)]
+            marked.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marked, _SPANS)], names=["row", "text", "spans"])
 
 
 def marked(docs: DataFrame) -> DataFrame:
@@ -189,18 +182,12 @@ def marked(docs: DataFrame) -> DataFrame:
 
     A span has kind (place in KINDS), start and end in code points, by kind and then start.
     """
-    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+    terms = revealing_terms(docs)
+    content = F.xxhash64("text").alias("content")
+    told = _texts_with(terms, docs.where("text is not null").select("text", content), "content").groupBy(F.col("key").alias("content")).agg(F.collect_set("term").alias("terms"))
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text", content)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, spans array<struct<kind:int,start:long,end:long>>"
-    passes = _in_passes(revealing_terms(docs))
-    first = next(passes, None)
-    if first is None:
-        out = rows.mapInArrow(_pattern_marker, schema)
-    else:
-        # Both steps in one worker: chained ones would hold two workers a core, and send each text twice.
-        mark_terms = _term_marker(first)
-        out = rows.mapInArrow(lambda batches: mark_terms(_pattern_marker(batches)), schema)
-    for terms in passes:
-        out = out.mapInArrow(_term_marker(terms), schema)
+    out = join_lookup(rows, told, on="content").select("row", "text", "terms").mapInArrow(_marker, schema)
     return out.withColumn("spans", F.sort_array("spans"))
 
 

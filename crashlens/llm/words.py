@@ -1,6 +1,6 @@
 """Vectorised words and word hashes of whole texts.
 
-Texts are handled as UTF-8 bytes in blocks of a few megabytes: numpy finds the
+Texts are handled as UTF-8 bytes in blocks of some hundred kilobytes: numpy finds the
 words of a block at once and hashes each to 64 bits, so memory is bounded by
 the block and the longest single text, and no Python code runs per word.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 400_000
 
 # ASCII white space: the space and \t \n \v \f \r.
 WHITE_SPACE = np.zeros(256, dtype=bool)

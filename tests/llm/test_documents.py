@@ -179,10 +179,11 @@ def test_terms_reveal_one_phone_among_many_after_the_same_word(spark):
     assert privacy.value_key(3, "+1 (838) 555-0000") == privacy.value_key(3, "+1 838 5550000") != privacy.value_key(3, "+1 838 5550001")
 
 
-def test_names_in_a_fixed_line_are_revealing_but_copies_prove_nothing(spark):
+@pytest.mark.parametrize("others", [300, 2_000, 20_000])
+def test_names_in_a_fixed_line_are_revealing_but_copies_prove_nothing(spark, others):
     # Names and addresses are invented.
     texts = [f"text{n} a{n} Contact: Jane Roe, jane@x.example" for n in range(4)] + ["Today Roe was away"]
-    texts += ["Copied Blorple near bob@x.example"] * 20 + [f"Contact: Jane near plain text{n}" for n in range(300)]
+    texts += ["Copied Blorple near bob@x.example"] * 20 + [f"Contact: Jane near plain text{n}" for n in range(others)]
     got = {r.doc_id: r.spans for r in privacy.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert got[4] == "term:6:9" and got[0].endswith("term:23:26")
     assert got[5] == "email:20:33" and not got[25]
