@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["accidents", "weather_obs", "airports", "accident_csv_lines", "live_reports"]
+TABLES = ["accidents", "weather_obs", "airports", "accident_csv_lines", "live_reports", "live_readings", "feed_reports"]
 
 
 @pytest.fixture(scope="session")
