@@ -7,12 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.geo import EARTH_RADIUS_MILES
 from crashlens.functions.temporal import epoch_seconds
 from crashlens.sources import tables
 
 CELLS_PER_DEGREE = 16
 
-EARTH_RADIUS_MILES = 3958.8
 #: A follow-up accident starts at most so long after and so far from the one before.
 FOLLOW_HOURS, FOLLOW_MILES = 2, 2.0
 #: Edge of the cubes in which follow-ups are looked for.
