@@ -40,7 +40,7 @@ def _with_ctes(ctes: list[tuple[str, str]], body: str) -> str:
 
 
 # Tables that other queries build on, in dependency order.
-_DERIVED = ["clean_accidents", "complete_rows", "model_features", "secondary_accidents"]
+_DERIVED = ["clean_accidents", "complete_rows", "model_features", "secondary_accidents", "ingest_accident_csv"]
 
 
 def _dependencies(body: str, own: str) -> list[str]:
