@@ -6,6 +6,8 @@ import csv
 import glob
 from datetime import datetime
 
+import pytest
+
 from conftest import assert_same_rows, folder
 from crashlens.plans import publish
 from crashlens.plans.sql import expected_sql
@@ -36,6 +38,33 @@ def test_tricky_values_round_trip(spark, tmp_path):
     assert sorted(r.l for r in named.collect()) == [" Main St", "x"]
 
 
+def test_empty_text_and_null_stay_apart(spark, tmp_path):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, '""'), (4, " ")], "n int, t string")
+    write_csv(df, str(tmp_path / "x"))
+    write_headerless_csv(df, str(tmp_path / "y"))
+    for back in (read_csv(spark, str(tmp_path / "x"), df.schema), read_named_csv(spark, str(tmp_path / "y"), df.schema)):
+        assert sorted(map(tuple, back.collect())) == [(1, ""), (2, None), (3, '""'), (4, " ")]
+
+
+def test_raw_csv_is_split_and_wrong_values_fail(spark, tmp_path):
+    from crashlens.sources.csv_files import read_raw_csv
+
+    # Made-up lines; the second file has letters in a number column.
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text("ID,TMC\n" + "".join(f"A-{n},{n}.5\n" for n in range(200_000)))
+    bad.write_text("ID,TMC\nA-1,12x\n")
+    schema = spark.createDataFrame([], "id string, tmc double").schema
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        rows = read_raw_csv(spark, str(good), schema)
+        assert rows.rdd.getNumPartitions() > 3 and rows.selectExpr("count(*)", "sum(tmc)").first() == (200_000, 200_000 * 100_000.0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with pytest.raises(Exception, match="tmc is not double: 12x"):
+        read_raw_csv(spark, str(bad), schema).collect()
+
+
 def test_report_jobs_write_all_tables(spark):
     reports = {r.table_name: r for r in publish.accident_reports(spark, folder("sf0.001")).collect()}
     assert len(reports) == 14
