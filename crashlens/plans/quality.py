@@ -3,10 +3,12 @@ unknown stations, and weather gaps filled from station readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import asof, quality
+from crashlens.operators.joins import left_join_skipping_null_keys
+from crashlens.plans.cleaning import CONSTANT_FILLS
 from crashlens.schema import WEATHER_FIELDS
 from crashlens.session import new_run_dir
 from crashlens.sources import tables
@@ -101,3 +103,26 @@ def station_reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(F.col("temperature_f").isNotNull(), F.col("n")).otherwise(0)).alias("covered_count"),
     )
     return out.withColumn("covered_pct", F.col("covered_count") * F.lit(100.0) / F.col("accidents_count"))
+
+
+def weather_fill_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the fixed fill value and the station's latest reading lie from weather values that are known.
+
+    Every known value is treated as missing. Errors are mean absolute
+    differences, or the share of differing texts, over the rows that have a
+    station reading, so that both fills are judged on the same rows.
+    """
+    rows = tables.accidents(spark, folder).select("airport_code", F.coalesce("weather_timestamp", "start_time").alias("t"), *WEATHER_FIELDS)
+    latest = asof.latest_readings(rows, tables.weather_obs(spark, folder), "airport_code", "t", "obs_time", WEATHER_FIELDS, WEATHER_LOOKBACK_SECONDS)
+    both = left_join_skipping_null_keys(rows, latest.withColumnsRenamed({f: f"station_{f}" for f in WEATHER_FIELDS}), ["airport_code", "t"])
+
+    def compared(field: str) -> Column:
+        text = isinstance(CONSTANT_FILLS[field], str)
+        known = F.col(field).isNotNull() if text else F.col(field).isNotNull() & ~F.isnan(field)
+        judged = known & F.col(f"station_{field}").isNotNull()
+        error = lambda fill: F.when(judged, (F.col(field) != fill).cast("double") if text else F.abs(F.col(field) - fill))
+        return F.struct(
+            F.lit(field).alias("column_name"), F.count_if(known).alias("known_count"), F.count_if(judged).alias("station_count"),
+            F.avg(error(F.lit(CONSTANT_FILLS[field]))).alias("fixed_error"), F.avg(error(F.col(f"station_{field}"))).alias("station_error"))
+
+    return both.agg(F.array(*map(compared, WEATHER_FIELDS)).alias("fields")).select(F.explode("fields").alias("f")).select("f.*")

@@ -72,3 +72,8 @@ def test_asof_matches_brute_force(spark):
     ], "id string, airport_code string, t timestamp_ntz, temp double, cond string")
     out = {r.id: (r.temp, r.cond) for r in asof.asof_fill(rows, readings, "airport_code", "t", "obs_time", ["temp", "cond"], 3 * 3600).collect()}
     assert out == {"a": (50.0, "Haze"), "b": (1.0, "Haze"), "c": (70.0, None), "d": (None, None), "e": (None, None)}
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_weather_fill_accuracy_matches_sql(spark, data):
+    assert_same_rows(jobs.weather_fill_accuracy(spark, folder(data)), folder(data), expected_sql("weather_fill_accuracy"))
