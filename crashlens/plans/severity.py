@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import model as m
@@ -180,6 +182,17 @@ def save_forest(clean: DataFrame, path: str) -> PipelineModel:
     return model
 
 
+def new_model_inputs(new: DataFrame, known: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+    """The model's inputs of raw accidents, filled as in cleaning with the per-state values of the
+    ``known`` ones, and the condition that a row lacks an input."""
+    lacks = F.lit(False)
+    for c in [*m.FEATURE_COLUMNS, *MODEL_CATEGORIES]:
+        lacks = lacks | F.col(c).isNull()
+    for c in ["tmc", *MODEL_FLOAT_MEASURES]:
+        lacks = lacks | F.isnan(c)
+    return stage(m.model_inputs(clean_accidents(new, known=known, keep=keep), keep=keep), "new_accidents"), lacks
+
+
 def score_accidents(new: DataFrame, known: DataFrame, model_path: str) -> DataFrame:
     """Severity that a saved forest predicts for each row of ``new``: file_name, line_no, id, severity, prediction.
 
@@ -189,12 +202,7 @@ def score_accidents(new: DataFrame, known: DataFrame, model_path: str) -> DataFr
     values that the forest never met are scored like any other.
     """
     place = ["file_name", "line_no"]
-    rows = stage(m.model_inputs(clean_accidents(new, known=known, keep=place), keep=place), "new_accidents")
-    lacks = F.lit(False)
-    for c in [*m.FEATURE_COLUMNS, *MODEL_CATEGORIES]:
-        lacks = lacks | F.col(c).isNull()
-    for c in ["tmc", *MODEL_FLOAT_MEASURES]:
-        lacks = lacks | F.isnan(c)
+    rows, lacks = new_model_inputs(new, known, keep=place)
     scored = PipelineModel.load(model_path).transform(rows.where(~lacks))
     found = [*place, "id", m.LABEL]
     return scored.select(*found, F.col("prediction").cast("int").alias("prediction")).unionByName(
