@@ -9,7 +9,6 @@ the places, not with the pairs of near points, however many accidents a city has
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +32,27 @@ def _apart(a: str, b: str) -> Column:
     return sum(((F.col(f"{a}.{n}") - F.col(f"{b}.{n}")) ** 2 for n in AXES), F.lit(0.0))
 
 
-def _around(cube: str, later_only: bool = False) -> Column:
-    """The numbers of the cubes up to two steps away on every axis, the cube itself included; or only the later half of them."""
-    steps = [(x << 2 * AXIS_BITS) + (y << AXIS_BITS) + z for x, y, z in product(range(-2, 3), repeat=3)]
-    return F.explode(F.transform(F.array(*(F.lit(s).cast("long") for s in steps if s > 0 or not later_only)), lambda s: F.col(cube) + s))
+def _scattered(cube: Column) -> Column:
+    """Another number for each cube, in no spatial order: long stretches of cubes numbered in order take many more rounds to link."""
+    cube = cube.bitwiseXOR(F.shiftleft(cube, 13))
+    cube = cube.bitwiseXOR(F.shiftrightunsigned(cube, 7))
+    return cube.bitwiseXOR(F.shiftleft(cube, 17))
 
 
-def touching_cubes(places: DataFrame, limit: float, per_mile: float) -> DataFrame:
-    """Pairs of cubes (a, b) with a place in each that are at most ``limit`` apart, for ``places`` (cube, x, y, z).
+def near_cubes(cubes: DataFrame, limit: float, per_mile: float) -> DataFrame:
+    """Pairs (cube, to) of the given cubes that are up to two steps apart on every axis, each with itself included."""
+    around = cubes.select("cube", F.col("cube").alias("to"))
+    for axis in range(3):
+        around = around.select("cube", F.explode(F.array(*(F.col("to") + (step << AXIS_BITS * axis) for step in range(-2, 3)))).alias("to"))
+    # Only cubes that the globe's surface passes through can hold places; their middle is at most half the limit off it.
+    along = [F.shiftright("to", AXIS_BITS * n).bitwiseAND(F.lit((1 << AXIS_BITS) - 1)) - (1 << AXIS_BITS - 1) + 0.5 for n in range(3)]
+    height = F.sqrt(sum((i * i for i in along), F.lit(0.0))) / per_mile - EARTH_RADIUS_MILES
+    # The planner takes the expanded cubes for as small as their file and would broadcast them, hence the hint.
+    return tables.stage(around.where(F.abs(height) <= limit * 0.501).hint("merge").join(cubes.select(F.col("cube").alias("to")), "to").select("cube", "to"), "near_cubes")
+
+
+def touching_cubes(places: DataFrame, neighbours: DataFrame, limit: float, per_mile: float) -> DataFrame:
+    """Pairs of ``neighbours`` (a, b) with a place in each that are at most ``limit`` apart, for ``places`` (cube, x, y, z).
 
     Cubes are compared by the box that their places fill and by one place of each. If the boxes are near
     enough but the places are not, both are split and their parts compared, until
@@ -61,7 +73,7 @@ def touching_cubes(places: DataFrame, limit: float, per_mile: float) -> DataFram
             F.col("cube").alias(s), F.struct(*(F.shiftright(f"part.{n}", 2).alias(n) for n in AXES)).alias(f"{s}_whole"),
             *(F.col(c).alias(f"{s}_{c}") for c in ("part", "low", "high", "one")))
         if undecided is None:
-            met = side("a").withColumn("b", _around("a", later_only=True)).hint("merge").join(side("b"), "b")
+            met = neighbours.join(side("a"), "a").join(side("b"), "b")
         else:
             whole = undecided.select("a", "b", F.col("a_part").alias("a_whole"), F.col("b_part").alias("b_whole"))
             met = whole.join(side("a"), ["a", "a_whole"]).join(side("b"), ["b", "b_whole"])
@@ -98,12 +110,12 @@ def dense_areas(accidents: DataFrame, near_miles: float = NEAR_MILES, dense_poin
     places = tables.stage(places.withColumn("cube", number), "places")
     crowded = places.groupBy("cube").agg((F.sum("points") >= dense_points).alias("crowded"))
     places = tables.stage(places.join(crowded, "cube"), "places")
+    neighbours = near_cubes(crowded.select("cube"), limit, per_mile)
 
     # Cubes that are not crowded hold fewer places than make a point dense, so the lists of near places stay short.
-    asked = places.where("not crowded").select("place", "points", "cube", F.struct(*AXES).alias("p"), _around("cube").alias("to"))
+    asked = places.where("not crowded").select("place", "points", "cube", F.struct(*AXES).alias("p")).join(neighbours, "cube")
     others = places.select(F.col("cube").alias("to"), F.struct(*AXES).alias("o"), F.col("points").alias("near"), F.col("place").alias("other"), "crowded")
-    # The planner takes the expanded places for as small as their file and would broadcast them, hence the hint.
-    met = asked.hint("merge").join(others, "to").where(_apart("p", "o") <= limit * limit).groupBy("place", "points", "cube", "to", "crowded").agg(
+    met = asked.join(others, "to").where(_apart("p", "o") <= limit * limit).groupBy("place", "points", "cube", "to", "crowded").agg(
         F.sum("near").alias("near"), F.collect_list(F.when(~F.col("crowded"), F.col("other"))).alias("others"))
     met = tables.stage(met, "near_places")
     single = tables.stage(met.groupBy("place", "points", "cube").agg((F.sum("near") >= dense_points).alias("dense")), "single_places")
@@ -114,14 +126,14 @@ def dense_areas(accidents: DataFrame, near_miles: float = NEAR_MILES, dense_poin
     reached = tables.stage(reached.join(single, "place"), "reached")
 
     links = reached.where("dense").select(F.col("cube").alias("a"), F.col("to").alias("b")).union(
-        touching_cubes(places.where("crowded").select("cube", *AXES), limit, per_mile))
-    roots = connected_components(links, "a", "b").withColumnRenamed("node", "cube")
-    area = F.coalesce("root", "cube").alias("area")
+        touching_cubes(places.where("crowded").select("cube", *AXES), neighbours.where("cube < to").toDF("a", "b"), limit, per_mile))
+    roots = connected_components(links.select(_scattered(F.col("a")).alias("a"), _scattered(F.col("b")).alias("b")), "a", "b")
+    with_area = lambda df: df.withColumn("node", _scattered(F.col("cube"))).join(roots, "node", "left").withColumn("area", F.coalesce("root", "node"))
     dense = places.where("crowded").select("cube", "place", "points").union(dense_single.select("cube", "place", "points"))
     cubes = dense.groupBy("cube").agg(F.min("place").alias("south"), F.sum("points").alias("dense"), F.sum("points").alias("points"))
-    edge = reached.where("not dense").select("place", "points", F.col("to").alias("cube")).join(roots, "cube", "left").select("place", "points", area).distinct()
+    edge = with_area(reached.where("not dense").select("place", "points", F.col("to").alias("cube"))).select("place", "points", "area").distinct()
     south = F.lit(None).cast(cubes.schema["south"].dataType)
-    parts = cubes.join(roots, "cube", "left").select(area, "south", "dense", "points").union(edge.select("area", south, F.lit(0).cast("long"), "points"))
+    parts = with_area(cubes).select("area", "south", "dense", "points").union(edge.select("area", south, F.lit(0).cast("long"), "points"))
     return parts.groupBy("area").agg(F.min("south").alias("south"), F.sum("dense").alias("dense_count"), F.sum("points").alias("points_count")).select(
         F.col("south.start_lat").alias("south_lat"), F.col("south.start_lng").alias("south_lng"), "dense_count", "points_count")
 
