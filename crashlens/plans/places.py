@@ -99,7 +99,8 @@ def followed_accidents(accidents: DataFrame) -> DataFrame:
     chord = 2 * EARTH_RADIUS_MILES * math.sin(FOLLOW_MILES / (2 * EARTH_RADIUS_MILES))
     apart = sum(((F.col(f"a.{n}") - F.col(f"b.{n}")) * (F.col(f"a.{n}") - F.col(f"b.{n}")) for n in axes), F.lit(0.0))
     gap = F.col("a.start_time") - F.col("b.start_time")
-    pairs = later.join(earlier, ["slot", *(f"c{n}" for n in axes)]).where(
+    # The planner takes the expanded starts for as small as their file and would broadcast them, hence the hint.
+    pairs = later.hint("merge").join(earlier, ["slot", *(f"c{n}" for n in axes)]).where(
         (F.col("a.id") != F.col("b.id")) & (F.col("a.start_time") > F.col("b.start_time"))
         & (gap <= F.make_dt_interval(hours=F.lit(FOLLOW_HOURS))) & (apart <= chord * chord))
     nearest = pairs.groupBy(F.col("a.id").alias("id"), F.col("b.id").alias("earlier")).agg(F.min(gap).alias("gap"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from conftest import folder, rows_of_spark
 from crashlens.operators import aggregate, impute, joins
-from crashlens.plans import cleaning
+from crashlens.plans import cleaning, places
+from crashlens.sources import tables
 
 
 def test_lookup_join_without_broadcast_gives_same_rows(spark):
@@ -51,3 +52,9 @@ def test_null_keys_bypass_the_shuffle_join(spark):
     got = joins.left_join_skipping_null_keys(left, right, ["k"])
     want = left.join(right, "k", "left")
     assert rows_of_spark(got.select("id", "k", "v")) == rows_of_spark(want.select("id", "k", "v"))
+
+
+def test_accidents_expanded_to_their_surroundings_are_not_broadcast(spark, sf001, capsys):
+    places.followed_accidents(tables.accidents(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
