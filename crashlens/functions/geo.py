@@ -20,12 +20,13 @@ def great_circle_miles(lat: str, lng: str, other_lat: str, other_lng: str) -> Co
     return 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.lit(1.0), F.sqrt(up * up + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * across * across)))
 
 
-def with_cube(rows: DataFrame, lat: str, lng: str, edge_miles: float, around: bool = False) -> DataFrame:
-    """``rows`` with the cube (x, y, z) of space that their position lies in, or a row for each of the 27 cubes
-    ``around`` it. Two positions up to ``edge_miles`` apart lie in touching cubes, also at the poles and the date line."""
+def with_cube(rows: DataFrame, lat: str, lng: str, edge_miles: float, reach_miles: float | None = None) -> DataFrame:
+    """``rows`` with the cube (x, y, z) of space that their position lies in, or a row for each cube that their
+    surroundings touch, up to ``reach_miles`` away on every axis. So near positions share a cube, also at the
+    poles and the date line. Cubes wider than the reach need fewer rows."""
     a, b = F.radians(lat), F.radians(lng)
     axes = {"x": F.cos(a) * F.cos(b), "y": F.cos(a) * F.sin(b), "z": F.sin(a)}
     for name, axis in axes.items():
-        cube = F.floor(axis * F.lit(EARTH_RADIUS_MILES / edge_miles))
-        rows = rows.select("*", (F.explode(F.sequence(cube - 1, cube + 1)) if around else cube).alias(name))
+        cube = lambda off: F.floor((axis * EARTH_RADIUS_MILES + off) / edge_miles)
+        rows = rows.select("*", (cube(0.0) if reach_miles is None else F.explode(F.sequence(cube(-reach_miles), cube(reach_miles)))).alias(name))
     return rows

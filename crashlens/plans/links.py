@@ -37,14 +37,17 @@ def double_reports(reports: DataFrame) -> DataFrame:
     """
     rows = reports.where(valid_position("start_lat", "start_lng")).select(
         "report_no", "feed", "street", "start_lat", "start_lng", epoch_seconds("start_time").alias("second"))
-    slot = F.floor(F.col("second") / (60 * SAME_MINUTES))
+    # Slots and cubes are twice as wide as the limits, so a report is sent to two on each axis at most.
+    slot = lambda off: F.floor((F.col("second") + 60 * off) / (2 * 60 * SAME_MINUTES))
     named = lambda df, prefix: df.select(*(F.col(c).alias(f"{prefix}_{c}") for c in rows.columns), "slot", "x", "y", "z")
-    # Cubes a little larger than the limit, since distances are rounded.
-    edge = SAME_MILES * 1.001
-    one = named(with_cube(rows.withColumn("slot", slot), "start_lat", "start_lng", edge), "a")
-    other = named(with_cube(rows.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))), "start_lat", "start_lng", edge, around=True), "b")
+    # A little more than the limit, since distances are rounded.
+    reach = SAME_MILES * 1.001
+    one = named(with_cube(rows.withColumn("slot", slot(0)), "start_lat", "start_lng", 2 * reach), "a")
+    slots = F.explode(F.sequence(slot(-SAME_MINUTES), slot(SAME_MINUTES)))
+    other = named(with_cube(rows.withColumn("slot", slots), "start_lat", "start_lng", 2 * reach, reach), "b")
     minutes = F.abs(F.col("a_second") - F.col("b_second")) / 60
-    met = one.join(other, ["slot", "x", "y", "z"]).where((F.col("a_feed") < F.col("b_feed")) & (minutes <= SAME_MINUTES))
+    # The planner takes the expanded reports for as small as their file and would broadcast them, hence the hint.
+    met = one.hint("merge").join(other, ["slot", "x", "y", "z"]).where((F.col("a_feed") < F.col("b_feed")) & (minutes <= SAME_MINUTES))
     met = met.withColumn("miles", great_circle_miles("a_start_lat", "a_start_lng", "b_start_lat", "b_start_lng")).where(F.col("miles") <= SAME_MILES)
     near = (1 - minutes / SAME_MINUTES) + (1 - F.col("miles"))
     # Streets add 1 at most, so most pairs are settled before their streets are compared.
@@ -95,7 +98,7 @@ def nearest(places: DataFrame, stations: DataFrame, k: int = STATIONS) -> DataFr
     found, ring, whole_globe = None, FIRST_RING_MILES, False
     while not whole_globe:
         whole_globe = ring >= 2 * EARTH_RADIUS_MILES
-        met = with_cube(wanted, "start_lat", "start_lng", ring, around=True).join(with_cube(stations, "lat", "lng", ring), ["x", "y", "z"])
+        met = with_cube(wanted, "start_lat", "start_lng", ring, ring).join(with_cube(stations, "lat", "lng", ring), ["x", "y", "z"])
         near = met.withColumn("miles", F.round(great_circle_miles("start_lat", "start_lng", "lat", "lng"), 3))
         near = near if whole_globe else near.where(F.col("miles") < ring - 0.001)
         listed = near.groupBy(*key, "copies").agg(F.slice(F.sort_array(F.collect_list(F.struct("miles", "airport_code"))), 1, k).alias("stations"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import folder, rows_of_spark
+from crashlens.functions.geo import with_cube
 from crashlens.operators import aggregate, impute, joins
-from crashlens.plans import cleaning, places
+from crashlens.plans import cleaning, links, places
 from crashlens.sources import tables
 
 
@@ -58,3 +59,18 @@ def test_accidents_expanded_to_their_surroundings_are_not_broadcast(spark, sf001
     places.followed_accidents(tables.accidents(spark, sf001)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_reports_expanded_to_their_surroundings_are_few_and_not_broadcast(spark, sf001, capsys):
+    reports = tables.read_table(spark, sf001, "feed_reports")
+    links.double_reports(reports).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert with_cube(reports, "start_lat", "start_lng", 2.0, 1.0).count() <= 8 * reports.count()
+
+
+def test_follow_ups_are_looked_for_in_few_cubes(spark):
+    rows = spark.range(4000).selectExpr(
+        "string(id) AS id", "timestamp_ntz'2019-01-01' + make_dt_interval(0, 0, int(id)) AS start_time",
+        "30 + 10 * rand(1) AS start_lat", "-100 + 20 * rand(2) AS start_lng")
+    assert with_cube(rows, "start_lat", "start_lng", places.CUBE_MILES, places.FOLLOW_MILES).count() < 4 * rows.count()
