@@ -16,7 +16,7 @@ CELLS_PER_DEGREE = 16
 #: A follow-up accident starts at most so long after and so far from the one before.
 FOLLOW_HOURS, FOLLOW_MILES = 2, 2.0
 #: Edge of the cubes in which follow-ups are looked for.
-CUBE_MILES = 4.0
+CUBE_MILES = 8.0
 
 
 def hotspots(accidents: DataFrame) -> DataFrame:
