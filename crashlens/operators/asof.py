@@ -1,19 +1,18 @@
 """As-of fill: take each missing field from the latest reading at or before a time.
 
-Spark has no as-of join. This one is an equi-join on (station, hour bucket):
-each distinct (station, time) probe is expanded to the few hour buckets its
-look-back window covers, joined to the readings of those buckets, filtered to
-the window, and reduced per probe to the latest usable reading of each field.
-The fan-out per probe is bounded by the window length, not by the data, and
-the probes are distinct (station, time) pairs, so repeated and co-timed rows
-are resolved once. The result is joined back to the rows on (station, time).
+Spark has no as-of join. Here the readings and the distinct (station, time)
+probes are laid in one order of time per station, and a running maximum carries
+the latest usable reading of each field to the probes after it. A station's
+time line is cut into spans, and readings near the end of a span also enter the
+next one, so no task holds a whole station and no row meets another one by
+one. The result is joined back to the rows on (station, time).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +20,9 @@ from crashlens.functions.numeric import floor_div
 from crashlens.functions.temporal import epoch_seconds
 from crashlens.operators.joins import left_join_skipping_null_keys
 
+#: Length of the spans that a station's time line is cut into, in look-backs.
+SPAN_LOOKBACKS = 8
+
 
 def _usable(df: DataFrame, c: str) -> Column:
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
@@ -36,34 +38,31 @@ def latest_readings(
     reading_time: str,
     fields: Sequence[str],
     lookback_seconds: int,
-    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Per distinct (key, time) of ``probes``: for each field, the value of the latest
     reading of the same key in [time - lookback, time] where that field is usable.
-    Ties on the reading time go to the largest value."""
+    Ties on the reading time go to the largest value; a field without such a reading is null."""
     keys = probes.select(key, time).where(F.col(key).isNotNull() & F.col(time).isNotNull()).distinct()
-    now = epoch_seconds(time)
-    first = floor_div(now - F.lit(lookback_seconds), F.lit(bucket_seconds))
-    last = floor_div(now, F.lit(bucket_seconds))
-    expanded = keys.withColumn("__bucket", F.explode(F.sequence(first, last)))
-    usable = [_usable(readings, f) for f in fields]
-    any_usable = usable[0]
-    for u in usable[1:]:
-        any_usable = any_usable | u
-    obs = readings.where(F.col(key).isNotNull() & F.col(reading_time).isNotNull() & any_usable).select(
+    length = F.lit(SPAN_LOOKBACKS * max(lookback_seconds, 1))
+    span = lambda seconds: floor_div(seconds, length)
+    usable = [F.when(_usable(readings, f), F.struct(F.col(reading_time).alias("t"), F.col(f).alias("v"))) for f in fields]
+    read_at = epoch_seconds(reading_time)
+    obs = readings.where(F.col(key).isNotNull() & F.col(reading_time).isNotNull() & F.coalesce(*(u["t"] for u in usable)).isNotNull()).select(
         key,
-        F.col(reading_time).alias("__rt"),
-        floor_div(epoch_seconds(reading_time), F.lit(bucket_seconds)).alias("__bucket"),
-        *[F.struct(F.col(reading_time).alias("t"), F.col(f).alias("v")).alias(f"__r_{f}") for f in fields],
-        *[u.alias(f"__u_{f}") for f, u in zip(fields, usable)],
-    )
-    window_start = F.col(time) - F.make_dt_interval(secs=F.lit(lookback_seconds))
-    matched = expanded.join(obs, [key, "__bucket"], "inner").where(
-        (F.col("__rt") <= F.col(time)) & (F.col("__rt") >= window_start)
-    )
-    return matched.groupBy(key, time).agg(
-        *[F.max(F.when(F.col(f"__u_{f}"), F.col(f"__r_{f}"))).getField("v").alias(f) for f in fields]
+        F.col(reading_time).alias("__now"),
+        F.lit(False).alias("__asked"),
+        # A whole second more than the look-back, since seconds are cut.
+        F.explode(F.sequence(span(read_at), span(read_at + F.lit(lookback_seconds + 1)))).alias("__span"),
+        *[u.alias(f) for f, u in zip(fields, usable)],
     )
+    asked = keys.select(key, F.col(time).alias("__now"), F.lit(True).alias("__asked"), span(epoch_seconds(time)).alias("__span"))
+    # Equal times are one step of the order, so a reading at the very time of a probe counts.
+    before = Window.partitionBy(key, "__span").orderBy("__now")
+    latest = obs.unionByName(asked, allowMissingColumns=True).select(
+        key, "__now", "__asked", *[F.max(f).over(before).alias(f) for f in fields]).where("__asked")
+    oldest = F.col("__now") - F.make_dt_interval(secs=F.lit(lookback_seconds))
+    recent = [F.when(F.col(f"{f}.t") >= oldest, F.col(f"{f}.v")) for f in fields]
+    return latest.select(key, F.col("__now").alias(time), *[r.alias(f) for f, r in zip(fields, recent)])
 
 
 def asof_fill(

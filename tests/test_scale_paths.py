@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder, rows_of_spark
 from crashlens.functions.geo import with_cube
-from crashlens.operators import aggregate, impute, joins
+from crashlens.operators import aggregate, asof, impute, joins
 from crashlens.plans import cleaning, links, places
 from crashlens.sources import tables
 
@@ -74,3 +74,10 @@ def test_follow_ups_are_looked_for_in_few_cubes(spark):
         "string(id) AS id", "timestamp_ntz'2019-01-01' + make_dt_interval(0, 0, int(id)) AS start_time",
         "30 + 10 * rand(1) AS start_lat", "-100 + 20 * rand(2) AS start_lng")
     assert with_cube(rows, "start_lat", "start_lng", places.CUBE_MILES, places.FOLLOW_MILES).count() < 4 * rows.count()
+
+
+def test_probes_meet_readings_in_one_order_of_time_without_a_join(spark, sf001, capsys):
+    rows, readings = tables.accidents(spark, sf001), tables.weather_obs(spark, sf001)
+    asof.latest_readings(rows, readings, "airport_code", "start_time", "obs_time", ["temperature_f", "weather_condition"], 3 * 3600).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
