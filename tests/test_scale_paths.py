@@ -81,3 +81,10 @@ def test_probes_meet_readings_in_one_order_of_time_without_a_join(spark, sf001,
     asof.latest_readings(rows, readings, "airport_code", "start_time", "obs_time", ["temperature_f", "weather_condition"], 3 * 3600).explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "Join" not in plan
+
+
+def test_latest_reading_across_the_spans_of_a_time_line(spark):
+    times = spark.range(0, 400_000, 1_000).selectExpr("'A' AS k", "timestamp_ntz'1969-12-30' + make_dt_interval(0, 0, 0, id) AS t", "id")
+    readings = times.where("id % 50000 = 0").selectExpr("k", "t AS rt", "id AS v")
+    got = asof.latest_readings(times, readings, "k", "t", "rt", ["v"], 10_800).join(times, ["k", "t"]).collect()
+    assert len(got) == 400 and all(r.v == (r.id - r.id % 50_000 if r.id % 50_000 <= 10_800 else None) for r in got)
