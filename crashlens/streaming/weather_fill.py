@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from crashlens.operators.asof import asof_fill
 from crashlens.schema import ACCIDENT_SCHEMA, WEATHER_FIELDS, WEATHER_OBS_SCHEMA
 from crashlens.session import new_run_dir
+from crashlens.sources.tables import stage
 from crashlens.streaming.runner import file_stream, read_batches, run_until_caught_up, write_batch
 
 LOOKBACK_SECONDS = 3 * 3600
@@ -37,19 +38,17 @@ def weather_fill_stream(
 
     def fill(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            span = batch.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-            readings = spark.read.schema(WEATHER_OBS_SCHEMA).parquet(readings_path)
-            if span.lo is not None:
-                # Wall-clock literals: a plain one would be an instant in the session's time zone.
-                first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (span.lo, span.hi))
-                lo = first - F.make_dt_interval(secs=F.lit(lookback_seconds))
-                readings = readings.where((F.col("obs_time") >= lo) & (F.col("obs_time") <= last))
-            filled = asof_fill(batch, readings, "airport_code", "t", "obs_time", WEATHER_FIELDS, lookback_seconds)
-            write_batch(filled.select("id", "t", *WEATHER_FIELDS), out_path, batch_id)
-        finally:
-            batch.unpersist()
+        # Stored, not held in memory: one batch can be as large as the backlog.
+        batch = stage(batch, "arrivals")
+        span = batch.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+        readings = spark.read.schema(WEATHER_OBS_SCHEMA).parquet(readings_path)
+        if span.lo is not None:
+            # Wall-clock literals: a plain one would be an instant in the session's time zone.
+            first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (span.lo, span.hi))
+            lo = first - F.make_dt_interval(secs=F.lit(lookback_seconds))
+            readings = readings.where((F.col("obs_time") >= lo) & (F.col("obs_time") <= last))
+        filled = asof_fill(batch, readings, "airport_code", "t", "obs_time", WEATHER_FIELDS, lookback_seconds)
+        write_batch(filled.select("id", "t", *WEATHER_FIELDS), out_path, batch_id)
 
     run_until_caught_up(rows.writeStream.foreachBatch(fill), checkpoint)
 
