@@ -123,9 +123,11 @@ def _write(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tupl
     written = []
     for name, (df, header) in tables.items():
         path = f"{out_dir}/{name}"
-        small = df.coalesce(1).cache()
-        (write_csv if header else write_headerless_csv)(small, path)
-        written.append((name, path, small.count(), header))
+        # Counting stores each part in its own task. Merged before, one task would hold the sort buffers of all parts.
+        small = df.cache()
+        rows = small.count()
+        (write_csv if header else write_headerless_csv)(small.coalesce(1), path)
+        written.append((name, path, rows, header))
         small.unpersist()
     return written
 
