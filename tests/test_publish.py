@@ -7,6 +7,7 @@ import glob
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, folder
 from crashlens.plans import publish
@@ -121,3 +122,11 @@ def test_report_tables_equal_the_single_queries(spark):
     ]
     for table, query in pairs:
         assert rows_of_spark(table) == rows_of_spark(query(spark, data)), query.__name__
+
+
+def test_parts_of_a_table_are_sorted_apart_before_they_are_merged(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(publish, "write_csv", lambda df, path: df.explain())
+    ordered = spark.range(100).orderBy(F.desc("id"))
+    assert publish._write({"numbers": (ordered, True)}, str(tmp_path)) == [("numbers", f"{tmp_path}/numbers", 100, True)]
+    plan = capsys.readouterr().out
+    assert plan.index("Coalesce 1") < plan.index("InMemoryTableScan") < plan.index("Sort")
