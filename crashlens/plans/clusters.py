@@ -4,13 +4,19 @@ Places are put into cubes so small that all points in one are near each other. A
 points is dense as a whole, so only the few points of other cubes are compared one by one, and
 crowded cubes are linked by narrowing down where they come closest. The work grows with
 the places, not with the pairs of near points, however many accidents a city has.
+
+What is near each other meets in blocks of cubes. Only places at the edge of a block are also sent to the
+next one, so places move about once, not once for every cube around them.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.geo import EARTH_RADIUS_MILES, valid_position
@@ -22,6 +28,8 @@ NEAR_MILES, DENSE_POINTS = 0.5, 5
 AXES = ("x", "y", "z")
 #: Bits of a cube's number that hold its place on one axis.
 AXIS_BITS = 21
+#: Bits of these that a block leaves open: it is 32 cubes, some nine miles, wide.
+BLOCK_BITS = 5
 #: How often crowded cubes are split, by four along each axis, to see whether they touch. The last
 #: boxes are a ten-millionth of a mile wide.
 SPLITS = 11
@@ -39,16 +47,45 @@ def _scattered(cube: Column) -> Column:
     return cube.bitwiseXOR(F.shiftleft(cube, 17))
 
 
-def near_cubes(cubes: DataFrame, limit: float, per_mile: float) -> DataFrame:
-    """Pairs (cube, to) of the given cubes that are up to two steps apart on every axis, each with itself included."""
-    around = cubes.select("cube", F.col("cube").alias("to"))
+def _in_space(place: str) -> list[Column]:
+    """The miles of a place (start_lat, start_lng) from the middle of the globe along each axis."""
+    lat, lng = F.radians(f"{place}.start_lat"), F.radians(f"{place}.start_lng")
+    return [(F.lit(EARTH_RADIUS_MILES) * a).alias(n) for n, a in zip(AXES, (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)))]
+
+
+def _block(cube: Column) -> Column:
+    return cube.bitwiseAND(F.lit(sum(((1 << AXIS_BITS) - (1 << BLOCK_BITS)) << AXIS_BITS * n for n in range(3))))
+
+
+@contextmanager
+def joined_where_they_are(spark: SparkSession) -> Iterator[None]:
+    """Tables that are dealt by block are joined by block and cube without being dealt again, in jobs that run inside."""
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def in_reach(rows: DataFrame) -> DataFrame:
+    """``rows`` (with a cube) in every block that has a cube up to two steps away on every axis, brought together by block."""
+    corners = [F.col("cube") + sum(step << AXIS_BITS * n for n, step in enumerate(steps)) for steps in itertools.product((-2, 2), repeat=3)]
+    return rows.withColumn("block", F.explode(F.array_distinct(F.array(*map(_block, corners))))).repartition("block")
+
+
+def near_cubes(rows: DataFrame, cubes: DataFrame, limit: float, per_mile: float) -> DataFrame:
+    """``rows`` (with a cube) once for each cube (to) of ``cubes`` that is up to two steps away on every axis, their own included, by block."""
+    around = rows.withColumn("block", _block(F.col("cube"))).repartition("block").withColumn("to", F.col("cube"))
     for axis in range(3):
-        around = around.select("cube", F.explode(F.array(*(F.col("to") + (step << AXIS_BITS * axis) for step in range(-2, 3)))).alias("to"))
+        around = around.withColumn("to", F.explode(F.array(*(F.col("to") + (step << AXIS_BITS * axis) for step in range(-2, 3)))))
     # Only cubes that the globe's surface passes through can hold places; their middle is at most half the limit off it.
     along = [F.shiftright("to", AXIS_BITS * n).bitwiseAND(F.lit((1 << AXIS_BITS) - 1)) - (1 << AXIS_BITS - 1) + 0.5 for n in range(3)]
     height = F.sqrt(sum((i * i for i in along), F.lit(0.0))) / per_mile - EARTH_RADIUS_MILES
-    # The planner takes the expanded cubes for as small as their file and would broadcast them, hence the hint.
-    return tables.stage(around.where(F.abs(height) <= limit * 0.501).hint("merge").join(cubes.select(F.col("cube").alias("to")), "to").select("cube", "to"), "near_cubes")
+    # A block has few cubes, so they are looked up and the many rows around them need no sorting.
+    known = in_reach(cubes.select("cube")).select("block", F.col("cube").alias("to")).distinct()
+    return around.where(F.abs(height) <= limit * 0.501).join(known.hint("shuffle_hash"), ["block", "to"])
 
 
 def touching_cubes(places: DataFrame, neighbours: DataFrame, limit: float, per_mile: float) -> DataFrame:
@@ -99,37 +136,43 @@ def dense_areas(accidents: DataFrame, near_miles: float = NEAR_MILES, dense_poin
     limit = 2 * EARTH_RADIUS_MILES * math.sin(near_miles / (2 * EARTH_RADIUS_MILES))
     # A little under the edge at which opposite corners are the limit apart.
     per_mile = math.sqrt(3) / limit * (1 + 1e-9)
-    lat, lng = F.radians("start_lat"), F.radians("start_lng")
-    space = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
     number = F.lit(0).cast("long")
-    for n in AXES:
-        number = F.shiftleft(number, AXIS_BITS) + F.floor(F.col(n) * F.lit(per_mile)) + (1 << AXIS_BITS - 1)
+    for along in _in_space("place"):
+        number = F.shiftleft(number, AXIS_BITS) + F.floor(along * F.lit(per_mile)) + (1 << AXIS_BITS - 1)
     points = accidents.where(valid_position("start_lat", "start_lng")).select("id", "start_lat", "start_lng").distinct()
-    places = points.groupBy("start_lat", "start_lng").agg(F.count("*").alias("points")).select(
-        F.struct("start_lat", "start_lng").alias("place"), "points", *((F.lit(EARTH_RADIUS_MILES) * a).alias(n) for n, a in space.items()))
-    places = tables.stage(places.withColumn("cube", number), "places")
-    crowded = places.groupBy("cube").agg((F.sum("points") >= dense_points).alias("crowded"))
-    places = tables.stage(places.join(crowded, "cube"), "places")
-    neighbours = near_cubes(crowded.select("cube"), limit, per_mile)
+    places = points.groupBy("start_lat", "start_lng").agg(F.count("*").alias("points")).select(F.struct("start_lat", "start_lng").alias("place"), "points")
+    crowded = F.sum("points").over(Window.partitionBy("cube")) >= dense_points
+    places = tables.stage(places.withColumn("cube", number).withColumn("crowded", crowded), "places")
 
     # Cubes that are not crowded hold fewer places than make a point dense, so the lists of near places stay short.
-    asked = places.where("not crowded").select("place", "points", "cube", F.struct(*AXES).alias("p")).join(neighbours, "cube")
-    others = places.select(F.col("cube").alias("to"), F.struct(*AXES).alias("o"), F.col("points").alias("near"), F.col("place").alias("other"), "crowded")
-    met = asked.join(others, "to").where(_apart("p", "o") <= limit * limit).groupBy("place", "points", "cube", "to", "crowded").agg(
-        F.sum("near").alias("near"), F.collect_list(F.when(~F.col("crowded"), F.col("other"))).alias("others"))
-    met = tables.stage(met, "near_places")
-    single = tables.stage(met.groupBy("place", "points", "cube").agg((F.sum("near") >= dense_points).alias("dense")), "single_places")
-    dense_single = single.where("dense")
-    reached = met.where("crowded").select("place", "to").union(
-        met.where("not crowded").select("place", "to", F.explode("others").alias("other"))
-        .join(dense_single.select(F.col("place").alias("other")), "other", "left_semi").select("place", "to")).distinct()
-    reached = tables.stage(reached.join(single, "place"), "reached")
+    asked = near_cubes(places.where("not crowded").select("place", "points", "cube"), places, limit, per_mile).withColumn("p", F.struct(*_in_space("place")))
+    others = in_reach(places).select(
+        "block", F.col("cube").alias("to"), F.struct(*_in_space("place")).alias("o"), F.col("points").alias("near"), F.col("place").alias("other"), "crowded")
+    met = asked.join(others.hint("merge"), ["block", "to"]).where(_apart("p", "o") <= limit * limit).groupBy("block", "place", "points", "cube", "to", "crowded").agg(
+        F.sum("near").alias("near"), F.collect_list(F.when(~F.col("crowded") & (F.col("other") != F.col("place")), F.col("other"))).alias("others"))
+    single = met.groupBy("block", "place", "points", "cube").agg(
+        (F.sum("near") >= dense_points).alias("dense"), F.collect_list(F.struct("to", "crowded", "others")).alias("around"))
+    crowded = places.where("crowded").select("cube", *_in_space("place"))
+    neighbours = near_cubes(crowded.select("cube").distinct(), crowded, limit, per_mile).where("cube < to").select(F.col("cube").alias("a"), F.col("to").alias("b"))
+    with joined_where_they_are(accidents.sparkSession):
+        single = tables.stage(single.drop("block"), "single_places")
+        neighbours = tables.stage(neighbours, "near_cubes")
+    dense_single = single.where("dense").select("cube", "place", "points")
+    around = single.select("place", "points", "cube", "dense", F.explode("around").alias("near")).select("place", "points", "cube", "dense", "near.*")
+    around = around.where("not dense or cube != to")
+    # Dense places only link their cubes; the others are counted themselves.
+    kept = ["dense", *(F.when(~F.col("dense"), F.col(c)).alias(c) for c in ("place", "points")), F.when(F.col("dense"), F.col("cube")).alias("cube"), "to"]
+    # Two dense places are linked once, from the smaller one.
+    reached = around.where("crowded").select(*kept).union(
+        around.withColumn("other", F.explode("others")).where("not dense or place < other").select(*kept, "other")
+        .join(dense_single.select(F.col("place").alias("other")), "other", "left_semi").drop("other"))
+    reached = tables.stage(reached, "reached")
 
     links = reached.where("dense").select(F.col("cube").alias("a"), F.col("to").alias("b")).union(
-        touching_cubes(places.where("crowded").select("cube", *AXES), neighbours.where("cube < to").toDF("a", "b"), limit, per_mile))
+        touching_cubes(crowded, neighbours, limit, per_mile))
     roots = connected_components(links.select(_scattered(F.col("a")).alias("a"), _scattered(F.col("b")).alias("b")), "a", "b")
     with_area = lambda df: df.withColumn("node", _scattered(F.col("cube"))).join(roots, "node", "left").withColumn("area", F.coalesce("root", "node"))
-    dense = places.where("crowded").select("cube", "place", "points").union(dense_single.select("cube", "place", "points"))
+    dense = places.where("crowded").select("cube", "place", "points").union(dense_single)
     cubes = dense.groupBy("cube").agg(F.min("place").alias("south"), F.sum("points").alias("dense"), F.sum("points").alias("points"))
     edge = with_area(reached.where("not dense").select("place", "points", F.col("to").alias("cube"))).select("place", "points", "area").distinct()
     south = F.lit(None).cast(cubes.schema["south"].dataType)

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, folder
 from crashlens.plans import clusters
@@ -56,3 +57,14 @@ def test_crowded_cubes_that_almost_touch(spark):
         rows = [(f"{side}{n}", 0.0 + side * apart * mile, n * 0.01 * mile) for side in (0, 1) for n in range(150)]
         got = clusters.dense_areas(spark.createDataFrame(rows, "id string, start_lat double, start_lng double")).collect()
         assert sorted(r.dense_count for r in got) == [300 // areas] * areas
+
+
+def test_places_are_dealt_by_block(spark):
+    """Places go to the few blocks in reach, not to every cube around them, and are joined there."""
+    middle = (1 << 20) + 16
+    at = lambda n: F.shiftright("id", 6 * n).bitwiseAND(F.lit(63)) + middle
+    cubes = spark.range(64 * 64).select((F.shiftleft(at(0), 42) + F.shiftleft(at(1), 21) + middle).alias("cube"))
+    assert cubes.count() < clusters.in_reach(cubes).count() < 2 * cubes.count()
+    with clusters.joined_where_they_are(spark):
+        plan = clusters.near_cubes(cubes, cubes, 0.5, 3.46)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
