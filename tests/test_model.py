@@ -64,6 +64,10 @@ def test_forest_beats_majority(spark):
     assert predictions.where(~F.col("prediction").between(1, 4)).count() == 0
 
 
+def test_forest_rows_are_dealt_into_few_large_partitions(spark):
+    assert severity.spread(spark.range(9_000_000)).rdd.getNumPartitions() == severity.LEAST_PARTITIONS
+
+
 def test_one_state_model(spark):
     row = severity.severity_model_one_state(spark, folder("sf0.01"), "CA").first()
     assert abs(row.test_rows / (row.train_rows + row.test_rows) - 0.3) <= 0.01
