@@ -55,12 +55,18 @@ def exchange_losses(model: PipelineModel, rows: DataFrame) -> DataFrame:
     every = among.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own = F.struct(*INPUTS)
     paired = rows.select("id", m.LABEL, *INPUTS, F.coalesce(F.lead(own).over(among), F.first(own).over(every)).alias("other"))
-    predicted = m.predict(model, paired, keep=["other", *INPUTS]).withColumnRenamed("prediction", "usual")
-    each = predicted.withColumn("input_name", F.explode(F.array(*map(F.lit, INPUTS))))
+    predicted = stage(m.predict(model, paired, keep=["other", *INPUTS]).withColumnRenamed("prediction", "usual"), "usual_predictions")
+    # A row that gets an equal value keeps its prediction, so only the others are predicted again.
+    unlike = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"other.{c}")), F.lit(c)) for c in INPUTS)))
+    each = predicted.withColumn("input_name", F.explode(unlike))
     mixed = each.select("id", m.LABEL, "usual", "input_name", *(F.when(F.col("input_name") == c, F.col(f"other.{c}")).otherwise(F.col(c)).alias(c) for c in INPUTS))
-    right = lambda c: F.avg((F.col(c) == F.col(m.LABEL)).cast("int"))
-    return m.predict(model, mixed, keep=["usual", "input_name"]).groupBy("input_name").agg(
-        (right("usual") - right("prediction")).alias("accuracy_loss"), F.avg((F.col("usual") != F.col("prediction")).cast("int")).alias("changed_share"))
+    right = lambda c: F.count_if(F.col(c) == F.col(m.LABEL))
+    again = m.predict(model, mixed, keep=["usual", "input_name"]).groupBy("input_name").agg(
+        (right("usual") - right("prediction")).alias("lost"), F.count_if(F.col("usual") != F.col("prediction")).alias("changed"))
+    whole = predicted.agg(F.count("*").alias("n"), right("usual").alias("right")).where("n > 0")
+    found = whole.select("n", "right", F.explode(F.array(*map(F.lit, INPUTS))).alias("input_name")).join(again, "input_name", "left")
+    lost, changed = F.coalesce("lost", F.lit(0)), F.coalesce("changed", F.lit(0))
+    return found.select("input_name", (F.col("right") / F.col("n") - (F.col("right") - lost) / F.col("n")).alias("accuracy_loss"), (changed / F.col("n")).alias("changed_share"))
 
 
 def input_drift(spark: SparkSession, folder: str) -> DataFrame:

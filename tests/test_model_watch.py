@@ -45,3 +45,14 @@ def test_only_the_input_that_decides_drives_the_model(spark):
     assert len(losses) == 31
     assert losses["humidity_pct"].accuracy_loss > 0.2 and losses["humidity_pct"].changed_share > 0.2
     assert all(abs(r.accuracy_loss) < 0.01 for name, r in losses.items() if name != "humidity_pct")
+
+
+def test_only_exchanged_values_that_differ_are_predicted_again(spark, monkeypatch):
+    rows = model_rows(spark, folder("sf0.001"))
+    model = m.fit_forest(rows, m.forest_pipeline(numTrees=2, maxDepth=2))
+    one = rows.limit(1).toPandas()
+    two = spark.createDataFrame(one, rows.schema).union(spark.createDataFrame(one.assign(humidity_pct=one.humidity_pct + 1), rows.schema))
+    predicted, predict = [], m.predict
+    monkeypatch.setattr(m, "predict", lambda model, df, **more: predicted.append(df.count()) or predict(model, df, **more))
+    assert watch.exchange_losses(model, two).count() == 31
+    assert predicted == [2, 2]
