@@ -14,6 +14,8 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import count
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,11 @@ END_ID = 1
 #: Rests packed together; bounds a task's memory.
 POOL = 200_000
 #: Word parts whose ids a worker remembers from task to task, about 200 bytes each.
-KNOWN_PARTS = 700_000
+KNOWN_PARTS = 340_000
+#: Whole words that it remembers within a task.
+KNOWN_WORDS = 700_000
+#: Seconds without a packing task after which a worker forgets them, since other jobs use the same workers.
+IDLE_SECONDS = 3
 #: ASCII marks, without the apostrophe.
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -97,16 +103,21 @@ class WordIds:
     @staticmethod
     def parts(word: bytes) -> tuple[bytes, ...]:
         """The word, or its lower-cased start and the marks after it. Words that may hold a contraction or a special token stay whole."""
+        if word.isalpha() and word.islower():
+            return (word,)
         if b"'" in word or b"<|" in word:
             return (word,)
         lowered = word.lower()
         start = lowered.rstrip(MARKS)
-        return (start, lowered[len(start):]) if start and start.decode()[-1].isalnum() else (word,)
+        if not start or not start.decode()[-1].isalnum():
+            return (word,)
+        # A word that is its own only part is held in memory once.
+        return (start, lowered[len(start):]) if len(start) < len(word) else (word,) if start == word else (start,)
 
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self.known_parts) > KNOWN_PARTS:
             self.known_parts.clear()
-        if len(self.words) > KNOWN_PARTS:
+        if len(self.words) > KNOWN_WORDS:
             self.words.clear()
         split = [t.split() for t in texts]
         known, of_word = self.known_parts, self.words
@@ -118,8 +129,8 @@ class WordIds:
                 known[part] = array("I", [t.id for t in self.model.tokenize(part.decode())]).tobytes()
             else:
                 other.append(part)
-        for a in range(0, len(other), 10_000):
-            part = other[a: a + 10_000]
+        for a in range(0, len(other), 1_000):
+            part = other[a: a + 1_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
         of_word.update((w, known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])) for w, parts in new.items())
@@ -129,13 +140,39 @@ class WordIds:
 @lru_cache(maxsize=1)
 def word_ids_of(path: str) -> WordIds:
     """One tokenizer per worker process, which keeps its words from task to task."""
+    # Tasks fill the cores already; threads of the tokenizer's own would double the memory of a worker.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordIds(path)
 
 
+_tasks = count()
+_latest = 0
+
+
+def begin_task() -> None:
+    """Keep this process's tokenizer and words, if it has any, for the task that begins."""
+    global _latest
+    _latest = next(_tasks)
+
+
+def end_task() -> None:
+    """Free this process's tokenizer and words unless another task begins within IDLE_SECONDS."""
+    ended = _latest
+
+    def forget() -> None:
+        if _latest == ended:
+            word_ids_of.cache_clear()
+
+    timer = Timer(IDLE_SECONDS, forget)
+    timer.daemon = True
+    timer.start()
+
+
 def _packer(tokenizer_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task()
         word_ids = word_ids_of(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
 
@@ -154,8 +191,8 @@ def _packer(tokenizer_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch
         pool = []
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())
-            for a in range(0, len(ids), 500):
-                block = [t or b"" for t in texts.slice(a, 500).to_pylist()]
+            for a in range(0, len(ids), 200):
+                block = [t or b"" for t in texts.slice(a, 200).to_pylist()]
                 for doc, tokens in zip(ids[a:], word_ids(block)):
                     tokens += end
                     total = len(tokens) // 4
@@ -168,6 +205,8 @@ def _packer(tokenizer_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch
         # An idle worker keeps only the parts.
         word_ids.words.clear()
         yield from placed(pool)
+        del word_ids
+        end_task()
 
     return pack
 

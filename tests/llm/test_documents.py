@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -143,6 +144,18 @@ def test_word_ids_equal_the_tokenizer(text):
     assert got == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_a_process_forgets_its_words_only_when_idle(monkeypatch):
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 0.2)
+    packing.word_ids_of(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for left in (1, 0):
+        packing.begin_task()
+        packing.end_task()
+        if left:
+            packing.begin_task()
+        time.sleep(1)
+        assert packing.word_ids_of.cache_info().currsize == left
+
+
 def test_slack_is_least():
     draw = random.Random(2)
     for _ in range(200):
